@@ -79,6 +79,6 @@ REPORT_SORT = ("fn_code", "quarter", "category", "dc_ws")
 # Money is summed exactly as decimals and turned into double only on output.
 MONEY = DecimalType(38, 4)
 
-# Row bounds under which a derived dimension is broadcast; above them the
+# Estimated size under which a derived dimension is broadcast; above it the
 # planner and adaptive execution choose the join.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024

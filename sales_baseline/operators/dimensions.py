@@ -69,7 +69,7 @@ def scoped_products(
     )
 
 
-def _mapping_columns(mapping: DataFrame) -> DataFrame:
+def mapping_columns(mapping: DataFrame) -> DataFrame:
     return mapping.select(
         "customer_org_mapping_key",
         F.col("Category_key").alias("category_key"),
@@ -80,12 +80,14 @@ def _mapping_columns(mapping: DataFrame) -> DataFrame:
     )
 
 
-MAPPING_VERSION_ORDER = (
-    F.col("end_date").desc_nulls_last(),
-    F.col("org5_key").desc_nulls_last(),
-    F.col("fn_code").desc_nulls_last(),
-    F.col("fn_name").desc_nulls_last(),
-)
+def mapping_version_order() -> list:
+    """Latest first: greatest end_date, then (org5_key, fn_code, fn_name); NULLs lowest."""
+    return [
+        F.col("end_date").desc_nulls_last(),
+        F.col("org5_key").desc_nulls_last(),
+        F.col("fn_code").desc_nulls_last(),
+        F.col("fn_name").desc_nulls_last(),
+    ]
 
 
 def latest_mapping(mapping: DataFrame, category_keys: DataFrame | None = None) -> DataFrame:
@@ -95,11 +97,11 @@ def latest_mapping(mapping: DataFrame, category_keys: DataFrame | None = None) -
     (org5_key, fn_code, fn_name), NULL lowest. The chosen row is kept even when
     its code is NULL. With ``category_keys`` only those categories take part.
     """
-    rows = _mapping_columns(mapping)
+    rows = mapping_columns(mapping)
     if category_keys is not None:
         rows = rows.join(F.broadcast(category_keys.select("category_key")), "category_key", "left_semi")
     return latest_per_key(
-        rows, ["customer_org_mapping_key", "category_key"], MAPPING_VERSION_ORDER
+        rows, ["customer_org_mapping_key", "category_key"], mapping_version_order()
     ).select("customer_org_mapping_key", "category_key", "org5_key", "end_date", "fn_code", "fn_name")
 
 
@@ -114,7 +116,7 @@ def latest_account_name(mapping: DataFrame) -> DataFrame:
     Only rows with code, name and end_date all present count; ties on end_date
     go to the greatest name as exact text.
     """
-    rows = _mapping_columns(mapping).where(
+    rows = mapping_columns(mapping).where(
         F.col("fn_code").isNotNull() & F.col("fn_name").isNotNull() & F.col("end_date").isNotNull()
     )
     return latest_per_key(

@@ -70,6 +70,7 @@ class Period:
     days: DataFrame
     start: datetime.date | None
     end_excl: datetime.date | None
+    quarters: tuple[str, ...] = ()
 
     @property
     def empty(self) -> bool:
@@ -82,15 +83,17 @@ def resolve_period(calendar: DataFrame, halves: Iterable[tuple[str, str]]) -> Pe
     The bounds are one row, fetched once, so that the fact filter is a literal
     range that reaches the Parquet scan (row-group skipping, partition pruning).
     The same query counts the period's calendar rows, which proves the day list
-    small enough to broadcast.
+    small enough to broadcast, and lists its quarter labels.
     """
     halves = tuple(halves)
     days = period_days(calendar, halves)
-    row = days.agg(F.min("day"), F.max("day"), F.count(F.lit(1))).first()
-    start, last, n = row[0], row[1], row[2]
+    row = days.agg(
+        F.min("day"), F.max("day"), F.count(F.lit(1)), F.array_sort(F.collect_set("quarter"))
+    ).first()
+    start, last, n, quarters = row[0], row[1], row[2], tuple(row[3] or ())
     end_excl = None if last is None else last + datetime.timedelta(days=1)
     days = F.broadcast(days) if n <= MAX_PERIOD_DAY_ROWS else days
-    return Period(halves=halves, days=days, start=start, end_excl=end_excl)
+    return Period(halves=halves, days=days, start=start, end_excl=end_excl, quarters=quarters)
 
 
 def single_half(calendar: DataFrame, fy: str, half: str) -> Period:

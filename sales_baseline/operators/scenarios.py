@@ -35,8 +35,8 @@ from sales_baseline.config import (
 )
 from sales_baseline.functions import latest_per_key, money, money_zero
 from sales_baseline.operators.dimensions import (
-    MAPPING_VERSION_ORDER,
-    _mapping_columns,
+    mapping_columns,
+    mapping_version_order,
     conformed_customers,
     conformed_sites,
     conformed_warehouses,
@@ -270,8 +270,8 @@ def scenario_account_org(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     candidates = rows.select(*P, "fn_code", "category_key", KEY).distinct()
     pairs = candidates.select(KEY, "category_key").distinct()
-    versions = _mapping_columns(mapping).join(pairs, [KEY, "category_key"], "left_semi")
-    latest = latest_per_key(versions, [KEY, "category_key"], MAPPING_VERSION_ORDER).select(
+    versions = mapping_columns(mapping).join(pairs, [KEY, "category_key"], "left_semi")
+    latest = latest_per_key(versions, [KEY, "category_key"], mapping_version_order()).select(
         KEY, "category_key", "org5_key", "end_date"
     )
     chosen = candidates.join(latest, [KEY, "category_key"]).where(F.col("org5_key").isNotNull())

@@ -8,9 +8,11 @@ decimal sum turned into double.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sales_baseline.config import DEFAULT_FY, DEFAULT_HALF, MEASURES
 from sales_baseline.functions import as_double
+from sales_baseline.operators import analytics, quality
 from sales_baseline.operators import baseline as core_ops
 from sales_baseline.operators import dimensions as dim
 from sales_baseline.operators.period import (
@@ -19,7 +21,7 @@ from sales_baseline.operators.period import (
     single_half,
     validate_half,
 )
-from sales_baseline.operators.reports import Baseline, single_report
+from sales_baseline.operators.reports import Baseline, single_report, sort_report
 from sales_baseline.operators.rollup import KEY, quarter_category_rollup, quarter_rollup
 from sales_baseline.operators.scenarios import (
     ELECTRO_SCENARIOS,
@@ -28,6 +30,7 @@ from sales_baseline.operators.scenarios import (
     attribute,
     unattributed_sales,
 )
+from sales_baseline.plans import jobs
 from sales_baseline.plans.storage import checkpoint_dir
 from sales_baseline.sources.tables import (
     COMBINED_REPORT_INPUTS,
@@ -362,3 +365,229 @@ def electro_report_frame(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
     Tables(spark, root).require(ELECTRO_REPORT_INPUTS)
     return single_report(build(spark, root, fy, half).electro_baseline)
 
+def _published(spark: SparkSession, root: str, job: str, frame: DataFrame, fy: str, half: str) -> DataFrame:
+    path = jobs.job_folder(spark, job, root)
+    target = jobs.publish_report(frame, path, fy, half)
+    return sort_report(spark.read.parquet(target))
+
+
+def combined_baseline_report(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
+                             half: str = DEFAULT_HALF) -> DataFrame:
+    """Core and grooming report of one half, written as the table for (fy, half) and read back.
+
+    The half is validated and the eleven inputs are checked before any data is read.
+    """
+    frame = combined_report_frame(spark, root, fy, half)
+    return _published(spark, root, "combined_baseline_report", frame, fy, half)
+
+
+def electro_baseline_report(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
+                            half: str = DEFAULT_HALF) -> DataFrame:
+    """Electro report of one half, written as the table for (fy, half) and read back."""
+    frame = electro_report_frame(spark, root, fy, half)
+    return _published(spark, root, "electro_baseline_report", frame, fy, half)
+
+
+# analyses on the reports ------------------------------------------------------------
+
+CURRENT = (DEFAULT_FY, DEFAULT_HALF)
+PRIOR = ("FY2324", DEFAULT_HALF)
+
+
+def _two_halves(spark: SparkSession, root: str) -> Baseline:
+    checkpoint_dir(spark)
+    return Baseline.for_halves(Tables(spark, root), [PRIOR, CURRENT])
+
+
+def half_over_half_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline ships-in against the same half a year earlier, both under today's mapping."""
+    b = _two_halves(spark, root)
+    return analytics.half_over_half(b.combined_report, CURRENT, PRIOR)
+
+
+def account_lapse_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with ships-in a year ago and none in the current half."""
+    b = _two_halves(spark, root)
+    return analytics.account_lapse(b.combined_report, CURRENT, PRIOR)
+
+
+def org_level_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Combined baseline totals by quarter up the sales organisation."""
+    return analytics.org_level_rollup(build(spark, root).combined_report)
+
+
+def _both_reports(spark: SparkSession, root: str) -> tuple[Baseline, DataFrame]:
+    b = build(spark, root)
+    return b, b.combined_report.unionByName(b.electro_baseline)
+
+
+def top_accounts_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest accounts per category across both reports."""
+    return analytics.top_accounts_per_category(_both_reports(spark, root)[1])
+
+
+def channel_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Direct versus wholesale share of ships-in per division, category and quarter."""
+    return analytics.channel_mix(_both_reports(spark, root)[1])
+
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Period gross by product category against both reports."""
+    b, reports = _both_reports(spark, root)
+    names = dim.category_scopes(b.tables.category_dim)
+    return analytics.report_reconciliation(b.sales.ship, b.sales.move, b.tables.product_dim, names,
+                                           b.period.quarters, reports)
+
+
+def target_raking(spark: SparkSession, root: str) -> DataFrame:
+    """Growth targets spread over the account-by-category baseline by iterative raking."""
+    report = build(spark, root).combined_report
+    cells = report.where(F.col("fn_code").isNotNull()).groupBy("fn_code", "category").agg(
+        F.sum("ships_in_giv").alias("x"))
+    return analytics.rake_targets(cells)
+
+
+def account_mix_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by their division, category and channel mix of baseline ships-in."""
+    b, reports = _both_reports(spark, root)
+    features = analytics.account_mix_features(reports).checkpoint(eager=True)
+    segments = [r[0] for r in features.select("segment").distinct().orderBy("segment").limit(1001).collect()]
+    if len(segments) > 1000:
+        raise ValueError("too many mix segments")
+    return analytics.account_mix_clusters(features, segments)
+
+
+# analyses on the facts --------------------------------------------------------------
+
+def category_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time shipment and move totals by fiscal quarter and product category name."""
+    t = Tables(spark, root)
+    return quality.category_quarter_totals(t)
+
+
+def multi_category_mapping_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Mapping keys counted once per core category in the baseline."""
+    tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
+    mapped = core_ops.mapped_accounts(tables.giv_mapping, tables.category_dim)
+    rollup = quarter_rollup(tables.ship_facts, period, {"ship_giv": "gross_transact_amt"})
+    return quality.multi_category_mapping_keys(mapped, rollup)
+
+
+def account_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Account codes carried under several names in the customer master."""
+    return quality.account_name_conflicts(Tables(spark, root).customer_dim)
+
+
+def mapping_version_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Mapping key and category pairs whose latest end date is shared by different versions."""
+    return quality.mapping_version_ties(Tables(spark, root).giv_mapping)
+
+
+def fact_key_skew_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty heaviest mapping keys of each fact."""
+    return quality.fact_key_skew_profile(Tables(spark, root))
+
+
+def late_posted_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows loaded more than thirty days after their day, per table and quarter."""
+    return quality.late_posted_facts(Tables(spark, root))
+
+
+def duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and corrected lines per fact."""
+    return quality.duplicate_fact_rows(Tables(spark, root))
+
+
+def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys pointing at nothing, per table and key column."""
+    return quality.orphan_fact_keys(Tables(spark, root))
+
+
+def as_of_account_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Core shipments credited to the account in effect on each sale's date."""
+    tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
+    daily = analytics.daily_shipments(tables.ship_facts, period)
+    core_keys = dim.scope_categories(tables.category_dim, "core")
+    return analytics.as_of_account_sales(daily, tables.giv_mapping, core_keys)
+
+
+def account_restatement_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments moving from the in-effect account to next year's latest one."""
+    tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
+    daily = analytics.daily_shipments(tables.ship_facts, period)
+    core_keys = dim.scope_categories(tables.category_dim, "core")
+    mapped = core_ops.mapped_accounts(tables.giv_mapping, tables.category_dim)
+    return analytics.restatement_bridge(daily, tables.giv_mapping, core_keys, mapped)
+
+
+def account_quarter_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters in which a mapping key's shipments depart sharply from its usual level."""
+    t = Tables(spark, root)
+    return analytics.quarter_anomalies(analytics.quarterly_shipments(t.ship_facts, t.fiscal_calendar))
+
+
+TREND_HISTORY = tuple((fy, q) for fy in ("FY2324", "FY2425") for q in ("Q1", "Q2", "Q3", "Q4"))
+TREND_HORIZON = tuple(("FY2526", q) for q in ("Q1", "Q2", "Q3", "Q4"))
+
+
+def quarterly_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Linear trend of each key's quarterly shipments over two years, projected one year on."""
+    t = Tables(spark, root)
+    quarterly = analytics.quarterly_shipments(t.ship_facts, t.fiscal_calendar)
+    return analytics.trend_forecast(quarterly, TREND_HISTORY, TREND_HORIZON)
+
+
+def approx_distinct_sites_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct ship-to sites per mapping key and quarter of the half."""
+    tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
+    return analytics.approx_sites(tables.ship_facts, period)
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of shipment line amounts per category name."""
+    tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
+    return analytics.approx_quantiles(tables.ship_facts, tables.product_dim, period)
+
+
+def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """The heaviest shipment receivers by all-time gross."""
+    checkpoint_dir(spark)
+    totals = analytics.receiver_totals(Tables(spark, root).ship_facts).checkpoint(eager=True)
+    positive = totals.where(F.col("gross") > 0).agg(F.sum("gross")).first()[0] or 0.0
+    return analytics.top_receivers(totals, positive)
+
+
+# write-side jobs -------------------------------------------------------------------
+
+def fiscal_year_baseline_refresh(spark: SparkSession, root: str, fy: str = DEFAULT_FY) -> DataFrame:
+    """Both reports for both halves of one fiscal year, written idempotently and read back."""
+    path = jobs.job_folder(spark, "fiscal_year_baseline_refresh", root)
+    jobs.fiscal_year_refresh(spark, Tables(spark, root), fy, path)
+    return jobs.read_report_partitions(spark, path).where(F.col("fy") == fy)
+
+
+def baseline_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Both reports for every fiscal half in the calendar, resumable; read back."""
+    path = jobs.job_folder(spark, "baseline_history_backfill", root)
+    jobs.history_backfill(spark, Tables(spark, root), path)
+    return jobs.read_report_partitions(spark, path)
+
+
+def target_submission_export(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
+                             half: str = DEFAULT_HALF) -> DataFrame:
+    """Both reports of one half written as CSV for submission and read back from the files."""
+    path = jobs.job_folder(spark, "target_submission_export", root)
+    base = jobs.export_submission(spark, Tables(spark, root), fy, half, path)
+    return jobs.read_submission(spark, base)
+
+
+def fact_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every fact line, written per fact and read back."""
+    path = jobs.job_folder(spark, "fact_current_lines", root)
+    return jobs.compact_facts(spark, Tables(spark, root), path)
+
+
+def fact_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row checked; clean and quarantined rows written; reason counts returned."""
+    path = jobs.job_folder(spark, "fact_validation_quarantine", root)
+    return jobs.quarantine_facts(spark, Tables(spark, root), path)

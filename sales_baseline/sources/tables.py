@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.config import MAX_BROADCAST_ROWS
+from sales_baseline.config import MAX_BROADCAST_BYTES
 
 FACT_TABLES = ("ship_facts", "move_facts", "garp_facts", "outbound_facts")
 
@@ -195,21 +195,29 @@ class Tables:
             self[name]
         return self
 
-    def fits(self, key: str, df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-        """Whether ``df`` has at most ``max_rows`` rows; checked once per bundle and key.
+    def fits(self, key: str, df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+        """Whether ``df`` is at most ``max_bytes`` by the optimizer's size estimate.
 
-        The check reads at most ``max_rows + 1`` rows of a dimension-sized input.
+        The estimate comes from file sizes and the projected columns and runs no
+        job; filters do not lower it, so it errs on the large side. Checked once
+        per bundle and key.
         """
         if key not in self._checked:
-            self._checked[key] = df.limit(max_rows + 1).count() <= max_rows
+            self._checked[key] = estimated_bytes(df) <= max_bytes
         return self._checked[key]
 
     def broadcast_if_bounded(self, key: str, df: DataFrame,
-                             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                             max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """``df`` marked for broadcast when :meth:`fits` proves it small.
 
         Above the bound the frame is returned unmarked: Spark picks a shuffle
         join and adaptive execution re-plans on the real sizes.
         """
-        return F.broadcast(df) if self.fits(key, df, max_rows) else df
+        return F.broadcast(df) if self.fits(key, df, max_bytes) else df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
