@@ -102,11 +102,12 @@ def single_half(calendar: DataFrame, fy: str, half: str) -> Period:
     return resolve_period(calendar, [(fy, half)])
 
 
-def in_period(fact: DataFrame, period: Period) -> DataFrame:
+def in_period(fact: DataFrame, period: Period, once: bool = False) -> DataFrame:
     """Fact rows of the period, labelled with fy, half and quarter.
 
-    Rows are kept once per matching calendar row. The literal range filter is
-    pushed into the scan; the day join is a broadcast hash join.
+    Rows are kept once per matching calendar row, or once in all with ``once``.
+    The literal range filter is pushed into the scan; the day join is a
+    broadcast hash join.
     """
     if period.empty:
         fact = fact.where(F.lit(False))
@@ -114,4 +115,5 @@ def in_period(fact: DataFrame, period: Period) -> DataFrame:
         lo = F.lit(period.start).cast("timestamp_ntz")
         hi = F.lit(period.end_excl).cast("timestamp_ntz")
         fact = fact.where((F.col("day_date") >= lo) & (F.col("day_date") < hi))
-    return fact.join(period.days, F.to_date(fact["day_date"]) == period.days["day"]).drop("day")
+    days = period.days.dropDuplicates(["fy", "half", "day"]) if once else period.days
+    return fact.join(days, F.to_date(fact["day_date"]) == days["day"]).drop("day")

@@ -435,8 +435,8 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Period gross by product category against both reports."""
     b, reports = _both_reports(spark, root)
     names = dim.category_scopes(b.tables.category_dim)
-    return analytics.report_reconciliation(b.sales.ship, b.sales.move, b.tables.product_dim, names,
-                                           b.period.quarters, reports)
+    return analytics.report_reconciliation(b.tables.ship_facts, b.tables.move_facts, b.period,
+                                           b.tables.product_dim, names, reports)
 
 
 def target_raking(spark: SparkSession, root: str) -> DataFrame:
