@@ -4,6 +4,7 @@ from sales_baseline.functions.columns import (
     as_double,
     blank_trimmed,
     channel_of,
+    exact_sum,
     money,
     money_zero,
     party_key,
@@ -14,6 +15,7 @@ __all__ = [
     "as_double",
     "blank_trimmed",
     "channel_of",
+    "exact_sum",
     "latest_per_key",
     "money",
     "money_zero",

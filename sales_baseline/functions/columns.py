@@ -50,3 +50,14 @@ def as_double(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the exact decimal measures into double, the report's output type."""
     cols = set(columns)
     return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of report measures (doubles holding 4-place decimals), exact and order-free.
+
+    Each value is turned back into its decimal, the decimals are summed, and the
+    total is turned into double once, so the result never depends on the order
+    in which partitions are added.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(MONEY)).cast("double")

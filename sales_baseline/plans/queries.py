@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.config import DEFAULT_FY, DEFAULT_HALF, MEASURES
-from sales_baseline.functions import as_double
+from sales_baseline.functions import as_double, exact_sum
 from sales_baseline.operators import analytics, quality
 from sales_baseline.operators import baseline as core_ops
 from sales_baseline.operators import dimensions as dim
@@ -443,7 +443,7 @@ def target_raking(spark: SparkSession, root: str) -> DataFrame:
     """Growth targets spread over the account-by-category baseline by iterative raking."""
     report = build(spark, root).combined_report
     cells = report.where(F.col("fn_code").isNotNull()).groupBy("fn_code", "category").agg(
-        F.sum("ships_in_giv").alias("x"))
+        exact_sum("ships_in_giv").alias("x"))
     return analytics.rake_targets(cells)
 
 
