@@ -183,56 +183,118 @@ def attribute(sales: PeriodSales, dims: Dimensions, s: Scenario) -> DataFrame:
     is the greatest account name of the group. Ship scenarios fill ship_giv,
     move scenarios move_giv and move_niv; the others are 0.
     """
-    rows = sales.ship if s.fact == "ship" else sales.move
-    products = dims.products(s.scope, s.categories)
-    rows = rows.join(products, "prod_key").where(overlap_test(s, F.col("overlap_code")))
+    return attribute_together(sales, dims, [s]).drop("scenario")
 
-    customers = dims.customers.where(
-        customer_test(s, F.col("parent_group"), F.col(s.customer_flag), F.col("fn_code"))
-    ).select(
+
+def join_signature(s: Scenario) -> tuple:
+    """Scenarios with equal signatures run through the same chain of inner joins."""
+    return (s.fact, s.scope, s.customer_via, s.warehouse is not None)
+
+
+def attribute_together(sales: PeriodSales, dims: Dimensions, scenarios: Sequence[Scenario]) -> DataFrame:
+    """Rows of several scenarios that share one join signature, in a single pass.
+
+    The sales join the union of the scenarios' products, customers and
+    warehouses once (inner joins, as each scenario alone would); every joined
+    row is then emitted once per scenario whose own conditions it meets. The
+    result equals the scenarios run one by one and stacked, with ``scenario``
+    naming the source.
+    """
+    first = scenarios[0]
+    assert all(join_signature(s) == join_signature(first) for s in scenarios)
+    rows = sales.ship if first.fact == "ship" else sales.move
+    names = sorted({c for s in scenarios for c in s.categories})
+    rows = rows.join(dims.products(first.scope, names), "prod_key")
+
+    c = dims.customers
+    cust_flags = {s.code: customer_test(s, c["parent_group"], c[s.customer_flag], c["fn_code"])
+                  for s in scenarios}
+    any_customer = None
+    for cond in cust_flags.values():
+        any_customer = cond if any_customer is None else any_customer | cond
+    customers = c.where(any_customer).select(
         F.col("cust_key").alias("_customer"),
         F.col("fn_code").alias("customer_code"),
         F.col("fn_name").alias("customer_name"),
+        *[F.coalesce(cond, F.lit(False)).alias(f"_cust_{code}") for code, cond in cust_flags.items()],
     )
-    if s.customer_via == "site":
+    if first.customer_via == "site":
         sites = dims.sites.select(
             F.col("site_key").alias("ship_to_site_key"), F.col("owner_key").alias("_customer")
         )
         rows = rows.join(sites, "ship_to_site_key")
     else:
-        rows = rows.withColumn("_customer", F.col(s.customer_via))
+        rows = rows.withColumn("_customer", F.col(first.customer_via))
     rows = rows.join(customers, "_customer")
 
-    if s.warehouse is not None:
-        warehouses = dims.warehouses.where(
-            warehouse_test(s, F.col("wh_group"), F.col("grooming_flag"), F.col("fn_code"))
-        ).select(
+    if first.warehouse is not None:
+        w = dims.warehouses
+        wh_flags = {s.code: warehouse_test(s, w["wh_group"], w["grooming_flag"], w["fn_code"])
+                    for s in scenarios}
+        any_wh = None
+        for cond in wh_flags.values():
+            any_wh = cond if any_wh is None else any_wh | cond
+        warehouses = w.where(any_wh).select(
             "whkey",
             F.col("fn_code").alias("warehouse_code"),
             F.col("fn_name").alias("warehouse_name"),
+            *[F.coalesce(cond, F.lit(False)).alias(f"_wh_{code}") for code, cond in wh_flags.items()],
         )
         rows = rows.join(warehouses, "whkey")
 
-    who = "customer" if s.credit == "customer" else "warehouse"
-    rows = rows.withColumn("fn_code", F.col(f"{who}_code")).withColumn("fn_name", F.col(f"{who}_name"))
-
+    labels = []
+    for s in scenarios:
+        cond = F.col("category").isin(list(s.categories)) & overlap_test(s, F.col("overlap_code"))
+        cond = cond & F.col(f"_cust_{s.code}")
+        if s.warehouse is not None:
+            cond = cond & F.col(f"_wh_{s.code}")
+        labels.append(F.when(cond, F.lit(s.code)))
+    rows = rows.withColumn("scenario", F.explode(F.array(*labels))).where(F.col("scenario").isNotNull())
+
+    by_code = {s.code: s for s in scenarios}
+
+    def pick(field) -> F.Column:
+        out = None
+        for code, s in by_code.items():
+            value = field(s)
+            out = F.when(F.col("scenario") == code, value) if out is None else out.when(
+                F.col("scenario") == code, value)
+        return out
+
+    def who(s: Scenario) -> str:
+        return "customer" if s.credit == "customer" else "warehouse"
+
+    rows = rows.select(
+        "*",
+        pick(lambda s: F.col(f"{who(s)}_code")).alias("fn_code"),
+        pick(lambda s: F.col(f"{who(s)}_name")).alias("fn_name"),
+    )
     z = money_zero()
-    if s.fact == "ship":
+    if first.fact == "ship":
         measures = [money(F.sum("gross")).alias("ship_giv"), z.alias("move_giv"), z.alias("move_niv")]
     else:
         measures = [z.alias("ship_giv"), money(F.sum("gross")).alias("move_giv"),
                     money(F.sum("net")).alias("move_niv")]
-    return rows.groupBy(*P, *ROW_KEYS).agg(
-        F.max("fn_name").alias("fn_name"),
-        F.lit(s.channel).alias("dc_ws"),
-        F.lit(s.division).alias("z_e"),
-        *measures,
-    ).select(*P, *ROW_COLUMNS)
+    out = rows.groupBy(*P, "scenario", *ROW_KEYS).agg(F.max("fn_name").alias("fn_name"), *measures)
+    out = out.where(~F.col("scenario").isin([s.code for s in scenarios if s.require_account])
+                    | F.col("fn_code").isNotNull())
+    return out.select(
+        *P, "scenario", *ROW_KEYS[:4], "fn_code", "fn_name",
+        pick(lambda s: F.lit(s.channel)).alias("dc_ws"),
+        pick(lambda s: F.lit(s.division)).alias("z_e"),
+        "ship_giv", "move_giv", "move_niv",
+    )
 
 
 def scenario_rows(sales: PeriodSales, dims: Dimensions, scenarios: Sequence[Scenario]) -> DataFrame:
-    """All rows of ``scenarios`` stacked without merging, labelled by scenario code."""
-    parts = [attribute(sales, dims, s).withColumn("scenario", F.lit(s.code)) for s in scenarios]
+    """All rows of ``scenarios`` stacked without merging, labelled by scenario code.
+
+    Scenarios with the same join signature are computed together in one pass.
+    """
+    groups: dict[tuple, list[Scenario]] = {}
+    for s in scenarios:
+        groups.setdefault(join_signature(s), []).append(s)
+    parts = [attribute_together(sales, dims, group) for group in groups.values()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
