@@ -59,6 +59,15 @@ class Baseline:
         self.period = period
         self.materialize = materialize
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A stage built from the period aggregates and read twice: checkpointed in full builds.
+
+        These stages are small (bounded by accounts, categories and quarters),
+        so writing them once is cheaper than joining the period aggregates
+        again for the second reader, and it keeps later plans short.
+        """
+        return df.checkpoint(eager=True) if self.materialize else df
+
     @classmethod
     def for_halves(cls, tables: Tables, halves: Sequence[tuple[str, str]],
                    materialize: bool = True) -> Baseline:
@@ -96,7 +105,7 @@ class Baseline:
 
     @cached_property
     def core_kpis(self) -> DataFrame:
-        return core.core_baseline_kpis(self.aligned, self.mapped)
+        return self._shared(core.core_baseline_kpis(self.aligned, self.mapped))
 
     @cached_property
     def direct(self) -> DataFrame:
@@ -151,7 +160,7 @@ class Baseline:
     # grooming division ----------------------------------------------------
     @cached_property
     def grooming_rows(self) -> DataFrame:
-        return scenario_rows(self.sales, self.dims, GROOMING_SCENARIOS)
+        return self._shared(scenario_rows(self.sales, self.dims, GROOMING_SCENARIOS))
 
     @cached_property
     def grooming_measures(self) -> DataFrame:
@@ -170,7 +179,7 @@ class Baseline:
     # electro division -----------------------------------------------------
     @cached_property
     def electro_rows(self) -> DataFrame:
-        return scenario_rows(self.sales, self.dims, ELECTRO_SCENARIOS)
+        return self._shared(scenario_rows(self.sales, self.dims, ELECTRO_SCENARIOS))
 
     @cached_property
     def electro_measures(self) -> DataFrame:

@@ -46,11 +46,15 @@ SCENARIO_MEASURE_COLUMNS = ("fn_code", "fn_name", "dc_ws", "category_key", "cate
 
 
 def build(spark: SparkSession, root: str, fy: str = DEFAULT_FY, half: str = DEFAULT_HALF,
-          materialize: bool = True) -> Baseline:
-    """The report stages of one fiscal half over the tables under ``root``."""
+          materialize: bool = True, inputs: tuple[str, ...] = ()) -> Baseline:
+    """The report stages of one fiscal half over the tables under ``root``.
+
+    ``inputs`` are checked for their declared columns before anything is read.
+    """
     validate_half(half)
     checkpoint_dir(spark)
-    return Baseline.for_halves(Tables(spark, root), [(fy, half)], materialize=materialize)
+    tables = Tables(spark, root).require(inputs)
+    return Baseline.for_halves(tables, [(fy, half)], materialize=materialize)
 
 
 def _period(spark: SparkSession, root: str, fy: str, half: str):
@@ -353,17 +357,13 @@ def unattributed_electro_sales(spark: SparkSession, root: str) -> DataFrame:
 def combined_report_frame(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
                           half: str = DEFAULT_HALF) -> DataFrame:
     """Core and grooming report of one half, sorted (not written)."""
-    validate_half(half)
-    Tables(spark, root).require(COMBINED_REPORT_INPUTS)
-    return single_report(build(spark, root, fy, half).combined_report)
+    return single_report(build(spark, root, fy, half, inputs=COMBINED_REPORT_INPUTS).combined_report)
 
 
 def electro_report_frame(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
                          half: str = DEFAULT_HALF) -> DataFrame:
     """Electro report of one half, sorted (not written)."""
-    validate_half(half)
-    Tables(spark, root).require(ELECTRO_REPORT_INPUTS)
-    return single_report(build(spark, root, fy, half).electro_baseline)
+    return single_report(build(spark, root, fy, half, inputs=ELECTRO_REPORT_INPUTS).electro_baseline)
 
 def _published(spark: SparkSession, root: str, job: str, frame: DataFrame, fy: str, half: str) -> DataFrame:
     path = jobs.job_folder(spark, job, root)
