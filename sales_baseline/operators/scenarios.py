@@ -160,7 +160,6 @@ class Dimensions:
         warehouses = conformed_warehouses(tables.warehouse_dim)
         self.warehouses = tables.broadcast_if_bounded("warehouses", warehouses)
         self._sites = None
-        self._products: dict[str, DataFrame] = {}
 
     @property
     def sites(self) -> DataFrame:

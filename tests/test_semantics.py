@@ -194,3 +194,36 @@ def test_decimal_sums_are_exact_before_turning_double(spark):
     b = Baseline.for_halves(t, HALF, materialize=False)
     out = b.combined_report.where(F.col("fn_code") == "C1").select("ship_giv").collect()
     assert [r[0] for r in out] == [0.3]
+
+
+def test_tied_mapping_versions_resolve_to_the_greatest_version(spark):
+    from sales_baseline.operators.dimensions import latest_mapping
+    t = bundle(spark, giv_mapping=[
+        (5, 101, 1, d(OPEN), "A1", "FN A"),
+        (5, 101, 2, d(OPEN), "A1", "FN A"),
+        (5, 107, None, None, "B1", "FN B"),
+    ])
+    out = rows_of(latest_mapping(t.giv_mapping).select("category_key", "org5_key", "fn_code"))
+    assert out == [(101, 2, "A1"), (107, None, "B1")]
+    from sales_baseline.operators.dimensions import latest_account_name
+    names = rows_of(latest_account_name(t.giv_mapping))
+    assert names == [("A1", "FN A")]
+
+
+def test_receiver_credits_grooming_and_site_owner_credits_electro(spark):
+    # receiver 7 and site owner 8 are different customers
+    t = bundle(
+        spark,
+        product_dim=[(20, "Shave Care", "Active"), (21, "Oral Care", "Active")],
+        customer_dim=[customer("7", "RT", "C7", "FN Seven", None, "G-DC", "E-DC"),
+                      customer("8", "RT", "C8", "FN Eight", None, "G-DC", "E-DC")],
+        site_dim=[(80, "0008")],
+        ship_facts=[ship(ts(2025, 2, 1), 5, 20, "7", 80, 100),
+                    ship(ts(2025, 2, 1), 5, 21, "7", 80, 60, line=2)],
+    )
+    b = Baseline.for_halves(t, HALF, materialize=False)
+    g1 = rows_of(attribute(b.sales, b.dims, SCENARIOS["shave_direct_ship"]).select("fn_code", "ship_giv"))
+    e2 = rows_of(attribute(b.sales, b.dims, SCENARIOS["electro_direct_ship"]).select(
+        "fn_code", "category_key", "ship_giv"))
+    assert g1 == [("C7", 100.0)]
+    assert e2 == [("C8", 112, 60.0), ("C8", 114, 60.0)]
