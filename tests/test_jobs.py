@@ -73,3 +73,34 @@ def test_stream_keeps_newest_line_even_when_it_arrives_first(spark):
     stream_jobs.current_lines_stream(stream, f"{folder}/log", f"{folder}/chk")
     out = rows_of(stream_jobs.current_lines_table(spark, f"{folder}/log").select("line_id", "gross_transact_amt"))
     assert out == [(1, 120.0), (2, 80.0)]
+
+
+def test_stream_totals_resume_after_a_stop_without_double_counting(spark):
+    # made-up shipment rows arriving in two deliveries; the job stops in between
+    folder = tempfile.mkdtemp(prefix="stream-totals-")
+    first = [(1, ts(2025, 1, 5), 5, 10, "7", 70, dec(10), ts(2025, 1, 6)),
+             (2, ts(2025, 1, 5), 5, 10, "7", 70, None, ts(2025, 1, 6))]
+    late = [(3, ts(2025, 1, 5), 5, 10, "7", 70, dec(5), ts(2025, 3, 1)),
+            (4, ts(2025, 1, 6), None, 10, "7", 70, dec(1), ts(2025, 3, 1))]
+    frame(spark, "ship_facts", first).coalesce(1).write.mode("append").parquet(f"{folder}/src")
+    stream_jobs.daily_mapping_totals(stream_jobs.fact_stream(spark, "ship_facts", f"{folder}/src"),
+                                     f"{folder}/log", f"{folder}/chk")
+    frame(spark, "ship_facts", late).coalesce(1).write.mode("append").parquet(f"{folder}/src")
+    stream_jobs.daily_mapping_totals(stream_jobs.fact_stream(spark, "ship_facts", f"{folder}/src"),
+                                     f"{folder}/log", f"{folder}/chk")
+    out = rows_of(stream_jobs.current_daily_totals(spark, f"{folder}/log"))
+    import datetime
+    assert out == [(5, datetime.date(2025, 1, 5), 3, 15.0), (None, datetime.date(2025, 1, 6), 1, 1.0)]
+
+
+def test_fiscal_year_refresh_leaves_other_years_alone(spark, small):
+    tables = Tables(spark, small)
+    path = tempfile.mkdtemp(prefix="refresh-")
+    jobs.fiscal_year_refresh(spark, tables, "FY2324", path)
+    jobs.fiscal_year_refresh(spark, tables, "FY2425", path)
+    before = rows_of(jobs.read_report_partitions(spark, path).where(F.col("fy") == "FY2324"))
+    assert before
+    jobs.fiscal_year_refresh(spark, tables, "FY2425", path)
+    after = jobs.read_report_partitions(spark, path)
+    assert rows_of(after.where(F.col("fy") == "FY2324")) == before
+    assert {r[0] for r in after.select("fy").distinct().collect()} == {"FY2324", "FY2425"}
