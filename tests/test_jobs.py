@@ -33,6 +33,11 @@ def test_backfill_resumes_without_recomputing(spark, small):
     before = rows_of(jobs.read_report_partitions(spark, path))
     assert jobs.history_backfill(spark, tables, path) == []
     assert rows_of(jobs.read_report_partitions(spark, path)) == before
+    one_half = jobs.read_report_partitions(spark, path).where(
+        (F.col("fy") == "FY2425") & (F.col("half") == "2H"))
+    expected = [("FY2425", "2H", "core_grooming", *r) for r in queries.combined_report_frame(spark, small).collect()]
+    expected += [("FY2425", "2H", "electro", *r) for r in queries.electro_report_frame(spark, small).collect()]
+    assert same_rows(rows_of(one_half), expected)
 
 
 def test_submission_csv_round_trip(spark, small):
