@@ -31,6 +31,7 @@ from sales_baseline.config import (
     GROOMING_NONCALL_FLAG,
     OVERLAP_CODES,
     RETAIL_GROUP,
+    SCOPES,
     WHOLESALE_CHANNEL,
 )
 from sales_baseline.functions import latest_per_key, money, money_zero
@@ -158,9 +159,14 @@ class Dimensions:
         self.tables = tables
         self.customers = conformed_customers(tables.customer_dim)
         warehouses = conformed_warehouses(tables.warehouse_dim)
+        scopes = {f"products:{scope}": self._scope(scope) for scope in SCOPES}
+        tables.prove_small({"warehouses": warehouses, **scopes})
         self.warehouses = tables.broadcast_if_bounded("warehouses", warehouses)
         self._sites = None
 
+    def _scope(self, scope: str) -> DataFrame:
+        return scoped_products(self.tables.product_dim, self.tables.category_dim, scope)
+
     @property
     def sites(self) -> DataFrame:
         if self._sites is None:
@@ -169,7 +175,7 @@ class Dimensions:
 
     def products(self, scope: str, names: Sequence[str] | None = None) -> DataFrame:
         """Products of a scope (optionally some category names), broadcast when bounded."""
-        full = scoped_products(self.tables.product_dim, self.tables.category_dim, scope)
+        full = self._scope(scope)
         ok = self.tables.fits(f"products:{scope}", full)
         rows = full if names is None else full.where(F.col("category").isin(list(names)))
         return F.broadcast(rows) if ok else rows
