@@ -8,6 +8,7 @@ that follow work on a frame bounded by the dimensions, not by the facts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -118,7 +119,8 @@ def period_sales(ship: DataFrame, move: DataFrame, garp: DataFrame, outbound: Da
 
     With ``materialize`` the aggregates are checkpointed to the session's
     checkpoint folder, so every branch of the report reads them instead of
-    scanning the facts again, and a lost executor recomputes from there.
+    scanning the facts again, and a lost executor recomputes from there. The
+    three independent jobs are submitted together.
     """
     sales = PeriodSales(
         ship=shipment_sales(ship, period),
@@ -127,11 +129,9 @@ def period_sales(ship: DataFrame, move: DataFrame, garp: DataFrame, outbound: Da
     )
     if not materialize:
         return sales
-    return PeriodSales(
-        ship=sales.ship.checkpoint(eager=True),
-        move=sales.move.checkpoint(eager=True),
-        side=sales.side.checkpoint(eager=True),
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        ship, move, side = pool.map(lambda df: df.checkpoint(eager=True), (sales.ship, sales.move, sales.side))
+    return PeriodSales(ship=ship, move=move, side=side)
 
 
 def aligned_quarter_measures(sales: PeriodSales) -> DataFrame:
