@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 from sales_baseline.config import MEASURES, REPORT_COLUMNS, REPORT_SORT
 from sales_baseline.functions import as_double, channel_of
 from sales_baseline.operators import baseline as core
-from sales_baseline.operators.dimensions import (
-    latest_account_name,
-    latest_org,
-    scoped_products,
-)
+from sales_baseline.operators.dimensions import latest_account_name, scoped_products
 from sales_baseline.operators.period import PERIOD_KEYS, Period, resolve_period, validate_half
 from sales_baseline.operators.rollup import PeriodSales, aligned_quarter_measures, period_sales
 from sales_baseline.operators.scenarios import (
@@ -88,7 +84,7 @@ class Baseline:
 
     @cached_property
     def orgs(self) -> DataFrame:
-        return self.tables.broadcast_if_bounded("orgs", latest_org(self.tables.org_units))
+        return self.dims.orgs
 
     # core division --------------------------------------------------------
     @cached_property

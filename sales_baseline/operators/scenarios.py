@@ -36,11 +36,12 @@ from sales_baseline.config import (
 )
 from sales_baseline.functions import latest_per_key, money, money_zero
 from sales_baseline.operators.dimensions import (
-    mapping_columns,
-    mapping_version_order,
     conformed_customers,
     conformed_sites,
     conformed_warehouses,
+    latest_org,
+    mapping_columns,
+    mapping_version_order,
     scoped_products,
 )
 from sales_baseline.operators.period import PERIOD_KEYS
@@ -159,9 +160,11 @@ class Dimensions:
         self.tables = tables
         self.customers = conformed_customers(tables.customer_dim)
         warehouses = conformed_warehouses(tables.warehouse_dim)
+        orgs = latest_org(tables.org_units)
         scopes = {f"products:{scope}": self._scope(scope) for scope in SCOPES}
-        tables.prove_small({"warehouses": warehouses, **scopes})
+        tables.prove_small({"warehouses": warehouses, "orgs": orgs, **scopes})
         self.warehouses = tables.broadcast_if_bounded("warehouses", warehouses)
+        self.orgs = tables.broadcast_if_bounded("orgs", orgs)
         self._sites = None
 
     def _scope(self, scope: str) -> DataFrame:
