@@ -227,3 +227,10 @@ def test_receiver_credits_grooming_and_site_owner_credits_electro(spark):
         "fn_code", "category_key", "ship_giv"))
     assert g1 == [("C7", 100.0)]
     assert e2 == [("C8", 112, 60.0), ("C8", 114, 60.0)]
+
+
+def test_missing_declared_column_fails_before_reading(spark):
+    from sales_baseline.sources.tables import MissingColumnsError, Tables
+    sites = spark.createDataFrame([(1,)], "site_key bigint")
+    with pytest.raises(MissingColumnsError):
+        Tables(spark, frames={"site_dim": sites})
