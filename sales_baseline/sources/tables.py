@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,7 +191,15 @@ class Tables:
         raise AttributeError(name)
 
     def require(self, names: Iterable[str]) -> Tables:
-        """Resolve ``names`` now so that a missing table or column fails early."""
+        """Resolve ``names`` now so that a missing table or column fails early.
+
+        The tables' file listings and footers are read concurrently.
+        """
+        todo = [n for n in names if n not in self._frames]
+        if self.root is not None and todo:
+            with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
+                frames = list(pool.map(lambda n: read_table(self.spark, self.root, n), todo))
+            self._frames.update(zip(todo, frames))
         for name in names:
             self[name]
         return self
