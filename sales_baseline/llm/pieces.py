@@ -152,7 +152,10 @@ class Lattice:
         return pieces, counts
 
 
-lattice = lru_cache(maxsize=2)(Lattice)
+@lru_cache(maxsize=2)
+def lattice(pieces: tuple[tuple[bytes, bool], ...], sharpness: float) -> Lattice:
+    """The lattice of a vocabulary, built once in each worker."""
+    return Lattice(pieces, sharpness)
 
 
 def encode_slice(model: Lattice, column: pa.Array, keys: np.ndarray) -> pa.Array:
