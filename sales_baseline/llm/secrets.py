@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from sales_baseline.llm.samples import bounded_sample
 
-#: Kind, pattern, the group whose length counts, and its least length.
+#: Kind, pattern, the group whose length counts, and its least length. Runs that
+#: would be too short are left out by the pattern itself where that is the same.
 PATTERNS = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: What tells at once that a text has no match that would be kept.
-HINTS = {"access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -40,14 +39,16 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int, place
     sized = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.transform(found, F.length).alias("long"), F.transform(sized, F.length).alias("size"),
                           F.slice(F.transform(between, F.length), F.lit(1), F.size(found)).alias("gap"))
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda a, x: a + x["gap"] + x["long"])
-    spans = F.transform(pieces, lambda x, i: F.struct(
-        (total(F.slice(pieces, F.lit(1), i)) + x["gap"]).alias("start"), F.lit(place).alias("place"),
-        (total(F.slice(pieces, F.lit(1), i)) + x["gap"] + x["long"]).alias("end"), F.lit(kind).alias("kind"),
-        x["size"].alias("size")))
-    kept = F.transform(F.filter(spans, lambda s: s["size"] >= least),
-                       lambda s: F.struct(s["start"], s["place"], s["end"], s["kind"]))
-    return F.when(text.rlike(HINTS.get(kind, pattern)), kept.cast(SPAN)).otherwise(F.array().cast(SPAN))
+    state = f"struct<at:int,spans:{SPAN}>"
+
+    def add(done: Column, x: Column) -> Column:
+        start, end = done["at"] + x["gap"], done["at"] + x["gap"] + x["long"]
+        span = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind")))
+        return F.struct(end.alias("at"), F.when(x["size"] >= least, F.concat(done["spans"], span.cast(SPAN))).otherwise(
+            done["spans"]).alias("spans")).cast(state)
+
+    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")).cast(state), add)["spans"]
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def pair_code(text: Column, at: Column) -> Column:
