@@ -16,6 +16,8 @@ Three steps keep the work near the number of links that matter:
 * Within a bucket of equal segments, classes are first compared with two pivots.
   Only members that are still in different components are then compared with
   each other. This finds the components without listing all pairs of a group.
+* A pair is verified only if 1,024 parity bits allow it: two sets differ in at
+  least as many shingles as bits, so no linked pair is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from sales_baseline.plans.storage import checkpoint_dir
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
 COUNTED = 5
+PARITY_BITS = 1024
 SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("counted", pa.list_(pa.int64()))])
 LONGS = pa.list_(pa.int64())
 
@@ -107,6 +110,27 @@ def _keys(shingles: Column) -> Column:
     return keys(shingles)
 
 
+def _parity(shingles: Column) -> Column:
+    """Parity of the number of shingles that fall on each bit, as 16 longs."""
+
+    @F.arrow_udf("array<long>")
+    def parity(sets: pa.Array) -> pa.Array:
+        flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        rows = np.repeat(np.arange(len(sets)), np.diff(offsets))
+        bits = (mix(flat[offsets[0]:offsets[-1]] + np.uint64(7)) % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = np.bincount(rows * PARITY_BITS + bits, minlength=len(sets) * PARITY_BITS) & 1
+        packed = np.packbits(odd.astype(bool)).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(packed))
+
+    return parity(shingles)
+
+
+def may_link(n_a: str, parity_a: str, n_b: str, parity_b: str) -> Column:
+    """Whether sizes and parity bits leave a link possible: it allows a seventh of both sizes as differences."""
+    apart = F.aggregate(F.zip_with(parity_a, parity_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return (4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b)) & (7 * apart <= F.col(n_a) + F.col(n_b))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every id in (a, b) links: the smallest id that links lead to.
 
@@ -139,21 +163,23 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def find_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the components of (id, n, shingles) rows with distinct sets."""
-    keys = sets.select("id", "n", F.explode(_keys(F.col("shingles"))).alias("key"))
-    first, second = F.min("id"), F.min_by("id", F.xxhash64("id"))
-    shared = keys.groupBy("key").agg(first.alias("first"), second.alias("second"), F.max("id").alias("last")).where("first != last")
-    met = keys.join(shared.select("key", "first", "second"), "key").checkpoint()
-    pivots = met.select(F.explode(F.array("first", "second")).alias("a"), F.col("id").alias("b")).where("a != b")
-    links = verified(pivots.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets).checkpoint()
-    found = components(links)
-    placed = met.join(found, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("key", "component").count().groupBy("key").agg(
+    keys = sets.select("id", F.explode(_keys(F.col("shingles"))).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    met = keys.join(shared, "key").checkpoint()
+    marks = sets.select("id", "n", _parity(F.col("shingles")).alias("parity")).checkpoint()
+    one, two = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    possible = may_link("n_a", "parity_a", "n_b", "parity_b")
+    pivots = met.select(F.explode(F.array("first", "last")).alias("p"), "id").where("p != id").select(
+        F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
+    links = verified(pivots.join(one, "a").join(two, "b").where(possible).select("a", "b"), sets).checkpoint()
+    placed = met.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(sizes.select("key", "main"), "key").select("key", "id", "n", "component", "main").checkpoint()
+    apart = placed.join(main.select("key", "main"), "key").join(marks, "id").checkpoint()
     outside = apart.where("component != main").select(
-        "key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
+        "key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b"), F.col("component").alias("other"))
     rest = apart.join(outside, "key").where(
-        (F.col("component") != F.col("other")) & (4 * F.least("n", "n_b") >= 3 * F.greatest("n", "n_b"))).select(
+        (F.col("component") != F.col("other")) & may_link("n", "parity", "n_b", "parity_b")).select(
         F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
     return links.union(verified(rest, sets))
 

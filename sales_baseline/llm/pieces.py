@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Log-weight of a raw byte: low enough that bytes only stand where no piece fits.
 BYTE_WEIGHT = -40.0
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)

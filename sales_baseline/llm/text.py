@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashing over Arrow string columns.
 
-Everything works on the UTF-8 bytes of a slice of rows, so a task holds a few
-megabytes of text at a time however large a record batch is. A single longer
+Everything works on the UTF-8 bytes of a slice of rows, so a task works on half a
+megabyte of text at a time however large a record batch is. A single longer
 text is a slice of its own.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _BYTES = np.arange(256)
