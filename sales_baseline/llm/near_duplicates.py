@@ -27,29 +27,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.samples import sized
+from sales_baseline.llm.samples import sized, stored
 from sales_baseline.llm.text import in_slices, mix, shingle_sets
-from sales_baseline.plans.storage import checkpoint_dir
 
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
 COUNTED = 5
 PARITY_BITS = 1024
-SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("counted", pa.list_(pa.int64()))])
+SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
 LONGS = pa.list_(pa.int64())
 
 
+def codes_of(grams: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit codes of each row's shingle set."""
+    sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(salt))))) for salt in (1, 2)]
+    return [(total[offsets[1:]] - total[offsets[:-1]]).view(np.int64) for total in sums]
+
+
 def summarise(column: pa.Array) -> pa.Array:
-    """Size of each text's shingle set, a 128-bit code of the set, and its counted shingles."""
+    """Size and 128-bit code of each text's shingle set."""
     grams, offsets = shingle_sets(column)
-    zero = np.zeros(1, np.uint64)
-    codes = [np.concatenate((zero, np.cumsum(mix(grams + np.uint64(salt))))) for salt in (1, 2)]
-    low, high = ((c[offsets[1:]] - c[offsets[:-1]]).view(np.int64) for c in codes)
-    counted = grams >> np.uint64(60) < COUNTED
-    ends = np.concatenate(([0], np.cumsum(counted)))[offsets].astype(np.int32)
-    return pa.StructArray.from_arrays(
-        [pa.array(np.diff(offsets)), pa.array(low), pa.array(high),
-         pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[counted].view(np.int64)))], ["n", "low", "high", "counted"])
+    return pa.StructArray.from_arrays([pa.array(x) for x in (np.diff(offsets), *codes_of(grams, offsets))], ["n", "low", "high"])
+
+
+def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def counted(column: pa.Array) -> pa.Array:
+    """Low code of each text's set, then those of its shingles that are counted."""
+    grams, offsets = shingle_sets(column)
+    use = grams >> np.uint64(60) < COUNTED
+    ends = np.concatenate(([0], np.cumsum(use)))[offsets]
+    return lists(ends + np.arange(len(offsets)), np.insert(grams[use].view(np.int64), ends[:-1], codes_of(grams, offsets)[0]))
 
 
 def most_different(n: int) -> int:
@@ -92,7 +102,7 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
 def _shingles(text: Column) -> Column:
     def sets(part: pa.Array) -> pa.Array:
         grams, offsets = shingle_sets(part)
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(grams.view(np.int64)))
+        return lists(offsets, grams)
 
     @F.arrow_udf("array<long>")
     def read(texts: pa.Array) -> pa.Array:
@@ -137,15 +147,15 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label around an id, then that label's own
     label, so long chains shorten by half.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
+    labels = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")))
     while True:
         near = both.join(labels.select(F.col("a").alias("b"), F.col("label").alias("near")), "b").groupBy("a").agg(
             F.min("near").alias("near"))
         lower = labels.join(near, "a").select("a", F.least("label", "near").alias("next"), "label")
         jump = lower.select(F.col("a").alias("next"), F.col("next").alias("further"))
-        after = lower.join(jump, "next", "left").select(
-            "a", F.least("next", F.coalesce("further", "next")).alias("next"), "label").checkpoint()
+        after = stored(lower.join(jump, "next", "left").select(
+            "a", F.least("next", F.coalesce("further", "next")).alias("next"), "label"))
         moved = after.where("next != label").limit(1).count()
         labels = after.select("a", F.col("next").alias("label"))
         if not moved:
@@ -153,29 +163,28 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those (a, b) pairs whose whole shingle sets link."""
-    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
+    """Those (a, b) pairs whose whole shingle sets link. Only sets that are in a pair are moved."""
+    some = sized(stored(pairs))
+    one, two = (some.join(sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")), x) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(one, "a").join(two, "b").where(
-        (100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared))).select("a", "b")
+    return one.join(two, ["a", "b"]).where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
 def find_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the components of (id, n, shingles) rows with distinct sets."""
     keys = sets.select("id", F.explode(_keys(F.col("shingles"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    met = keys.join(shared, "key").checkpoint()
-    marks = sets.select("id", "n", _parity(F.col("shingles")).alias("parity")).checkpoint()
+    met = stored(keys.join(shared, "key"))
+    marks = stored(sets.select("id", "n", _parity(F.col("shingles")).alias("parity")))
     one, two = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     possible = may_link("n_a", "parity_a", "n_b", "parity_b")
     pivots = met.select(F.explode(F.array("first", "last")).alias("p"), "id").where("p != id").select(
         F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
-    links = verified(pivots.join(one, "a").join(two, "b").where(possible).select("a", "b"), sets).checkpoint()
+    links = stored(verified(pivots.join(one, "a").join(two, "b").where(possible).select("a", "b"), sets))
     placed = met.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(main.select("key", "main"), "key").join(marks, "id").checkpoint()
+    apart = stored(placed.join(main.select("key", "main"), "key").join(marks, "id"))
     outside = apart.where("component != main").select(
         "key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b"), F.col("component").alias("other"))
     rest = apart.join(outside, "key").where(
@@ -189,23 +198,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Needs doc_id and text; other columns are ignored, and so are rows without a
     doc_id. A text without words (null, empty, blank) has no shingles and is its
-    own component. Sets hold 64-bit hashes of shingles.
+    own component. Rows that share a doc_id count as one document, with the
+    links of all of them. Sets hold 64-bit hashes of shingles.
     """
-    checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    @F.arrow_udf("struct<n:long,low:long,high:long,counted:array<long>>")
+    @F.arrow_udf("struct<n:long,low:long,high:long>")
     def summary(column: pa.Array) -> pa.Array:
         return in_slices(column, summarise, SUMMARY)
 
-    read = texts.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    @F.arrow_udf("array<long>")
+    def coded(column: pa.Array) -> pa.Array:
+        return in_slices(column, counted, LONGS)
+
+    read = stored(texts.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"))
     classes = read.where("n > 0").groupBy("low", "high").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"))
-    alone = read.select("low", F.explode("counted").alias("shingle")).groupBy("shingle").agg(
+    rows = texts.select(coded("text").alias("c")).select(F.element_at("c", 1).alias("low"), F.explode(F.slice("c", 2, 1 << 30)).alias("shingle"))
+    alone = rows.groupBy("shingle").agg(
         F.min("low").alias("low"), F.max("low").alias("other")).where("low = other").groupBy("low").count()
-    able = classes.join(alone, "low", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select("id", "n").checkpoint()
-    ids = sized(able.select(F.col("id").alias("doc_id"), "n"))
-    sets = texts.join(ids, "doc_id").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), "n", _shingles(F.col("text")).alias("shingles")).checkpoint()
+    able = stored(classes.join(alone, "low", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select("id", "n"))
+    ids = sized(able.select(F.col("id").alias("doc_id")).distinct())
+    sets = stored(texts.join(ids, "doc_id").select(F.col("doc_id").alias("id"), _shingles(F.col("text")).alias("shingles")).withColumn(
+        "n", F.size("shingles").cast("long")))
     found = components(find_links(sets))
     placed = classes.join(found, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component"))
     return read.select("doc_id", "n", "low", "high").join(placed, ["low", "high"], "left").select(

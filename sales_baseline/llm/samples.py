@@ -1,11 +1,15 @@
-"""Bounded samples of labelled rows, and joins with lists of ids of checked size."""
+"""Bounded samples of labelled rows, joins with lists of checked size, and stored steps."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Ids that are sent to every task (16 MB) rather than shuffled together with wide rows.
+from sales_baseline.plans.storage import output_root
+
+#: Rows of one or two ids that are sent to every task (32 MB at most) rather than shuffled with wide rows.
 BROADCAST_IDS = 2_000_000
 
 
@@ -14,6 +18,13 @@ def sized(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as Parquet to shared storage and read again: later steps never repeat earlier ones."""
+    path = f"{output_root(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def remainder(key: str, parts: int):
     """crc32 of a key written as text, modulo ``parts``: the fold a row belongs to."""
     return F.crc32(F.col(key).cast("string")) % parts
