@@ -78,7 +78,3 @@ REPORT_SORT = ("fn_code", "quarter", "category", "dc_ws")
 
 # Money is summed exactly as decimals and turned into double only on output.
 MONEY = DecimalType(38, 4)
-
-# Row bound under which a narrow dimension projection (a few short columns) is
-# broadcast; above it the planner and adaptive execution choose the join.
-MAX_BROADCAST_ROWS = 500_000

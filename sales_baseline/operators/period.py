@@ -22,10 +22,6 @@ from sales_baseline.config import HALVES
 
 PERIOD_KEYS = ("fy", "half")
 
-# A fiscal half has at most 184 days; this bound covers every half of a long
-# calendar even if days are listed several times.
-MAX_PERIOD_DAY_ROWS = 200_000
-
 
 def validate_half(half: str) -> str:
     """Reject a half other than '1H' or '2H' before anything is read."""
@@ -64,7 +60,7 @@ def period_bounds(days: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Period:
-    """Resolved period: its days (broadcast when bounded) and literal scan bounds."""
+    """Resolved period: its days and literal scan bounds."""
 
     halves: tuple[tuple[str, str], ...]
     days: DataFrame
@@ -82,17 +78,15 @@ def resolve_period(calendar: DataFrame, halves: Iterable[tuple[str, str]]) -> Pe
 
     The bounds are one row, fetched once, so that the fact filter is a literal
     range that reaches the Parquet scan (row-group skipping, partition pruning).
-    The same query counts the period's calendar rows, which proves the day list
-    small enough to broadcast, and lists its quarter labels.
+    The same query lists the period's quarter labels.
     """
     halves = tuple(halves)
     days = period_days(calendar, halves)
     row = days.agg(
-        F.min("day"), F.max("day"), F.count(F.lit(1)), F.array_sort(F.collect_set("quarter"))
+        F.min("day"), F.max("day"), F.array_sort(F.collect_set("quarter"))
     ).first()
-    start, last, n, quarters = row[0], row[1], row[2], tuple(row[3] or ())
+    start, last, quarters = row[0], row[1], tuple(row[2] or ())
     end_excl = None if last is None else last + datetime.timedelta(days=1)
-    days = F.broadcast(days) if n <= MAX_PERIOD_DAY_ROWS else days
     return Period(halves=halves, days=days, start=start, end_excl=end_excl, quarters=quarters)
 
 
@@ -106,8 +100,7 @@ def in_period(fact: DataFrame, period: Period, once: bool = False) -> DataFrame:
     """Fact rows of the period, labelled with fy, half and quarter.
 
     Rows are kept once per matching calendar row, or once in all with ``once``.
-    The literal range filter is pushed into the scan; the day join is a
-    broadcast hash join.
+    The literal range filter is pushed into the scan.
     """
     if period.empty:
         fact = fact.where(F.lit(False))

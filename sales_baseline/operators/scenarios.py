@@ -31,7 +31,6 @@ from sales_baseline.config import (
     GROOMING_NONCALL_FLAG,
     OVERLAP_CODES,
     RETAIL_GROUP,
-    SCOPES,
     WHOLESALE_CHANNEL,
 )
 from sales_baseline.functions import latest_per_key, money, money_zero
@@ -154,22 +153,15 @@ def customer_test(s: Scenario, group: Column, flag: Column, code: Column) -> Col
 
 
 class Dimensions:
-    """Conformed masters of one input bundle, with size-checked broadcasts."""
+    """Conformed masters of one input bundle."""
 
     def __init__(self, tables: Tables):
         self.tables = tables
         self.customers = conformed_customers(tables.customer_dim)
-        warehouses = conformed_warehouses(tables.warehouse_dim)
-        orgs = latest_org(tables.org_units)
-        scopes = {f"products:{scope}": self._scope(scope) for scope in SCOPES}
-        tables.prove_small({"warehouses": warehouses, "orgs": orgs, **scopes})
-        self.warehouses = tables.broadcast_if_bounded("warehouses", warehouses)
-        self.orgs = tables.broadcast_if_bounded("orgs", orgs)
+        self.warehouses = conformed_warehouses(tables.warehouse_dim)
+        self.orgs = latest_org(tables.org_units)
         self._sites = None
 
-    def _scope(self, scope: str) -> DataFrame:
-        return scoped_products(self.tables.product_dim, self.tables.category_dim, scope)
-
     @property
     def sites(self) -> DataFrame:
         if self._sites is None:
@@ -177,11 +169,9 @@ class Dimensions:
         return self._sites
 
     def products(self, scope: str, names: Sequence[str] | None = None) -> DataFrame:
-        """Products of a scope (optionally some category names), broadcast when bounded."""
-        full = self._scope(scope)
-        ok = self.tables.fits(f"products:{scope}", full)
-        rows = full if names is None else full.where(F.col("category").isin(list(names)))
-        return F.broadcast(rows) if ok else rows
+        """Products of a scope (optionally of some category names)."""
+        full = scoped_products(self.tables.product_dim, self.tables.category_dim, scope)
+        return full if names is None else full.where(F.col("category").isin(list(names)))
 
 
 def attribute(sales: PeriodSales, dims: Dimensions, s: Scenario) -> DataFrame:

@@ -449,12 +449,7 @@ def target_raking(spark: SparkSession, root: str) -> DataFrame:
 
 def account_mix_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Accounts grouped by their division, category and channel mix of baseline ships-in."""
-    b, reports = _both_reports(spark, root)
-    features = analytics.account_mix_features(reports).checkpoint(eager=True)
-    segments = [r[0] for r in features.select("segment").distinct().orderBy("segment").limit(1001).collect()]
-    if len(segments) > 1000:
-        raise ValueError("too many mix segments")
-    return analytics.account_mix_clusters(features, segments)
+    return analytics.account_mix_clusters(analytics.account_mix_features(_both_reports(spark, root)[1]).checkpoint(eager=True))
 
 
 # analyses on the facts --------------------------------------------------------------

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.config import MAX_BROADCAST_ROWS
 
 FACT_TABLES = ("ship_facts", "move_facts", "garp_facts", "outbound_facts")
 
@@ -167,14 +166,13 @@ class Tables:
     """Lazy bundle of the input tables under one root.
 
     Tables are read on first use; ``frames`` lets tests pass DataFrames built in
-    memory instead. Row-count checks used to decide broadcasts are memoised per bundle.
+    memory instead.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, frames: dict | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
-        self._checked: dict[str, bool] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
 
@@ -203,35 +201,3 @@ class Tables:
         for name in names:
             self[name]
         return self
-
-    def prove_small(self, frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> None:
-        """Count (up to ``max_rows + 1``) the rows of several frames in one job and remember
-        which are proven to hold at most ``max_rows`` rows."""
-        todo = {k: df for k, df in frames.items() if k not in self._checked}
-        if not todo:
-            return
-        parts = [
-            df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("key"), "n")
-            for k, df in todo.items()
-        ]
-        counts = parts[0]
-        for part in parts[1:]:
-            counts = counts.unionByName(part)
-        for row in counts.collect():
-            self._checked[row["key"]] = row["n"] <= max_rows
-
-    def fits(self, key: str, df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-        """Whether ``df`` is proven to hold at most ``max_rows`` rows (checked once per key)."""
-        self.prove_small({key: df}, max_rows)
-        return self._checked[key]
-
-    def broadcast_if_bounded(self, key: str, df: DataFrame,
-                             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-        """``df`` marked for broadcast when a row count proves it small.
-
-        The frames checked here are narrow projections of dimensions, so the
-        row bound is also a size bound. Above it the frame is returned unmarked:
-        Spark picks a shuffle join and adaptive execution re-plans on the real
-        sizes.
-        """
-        return F.broadcast(df) if self.fits(key, df, max_rows) else df
