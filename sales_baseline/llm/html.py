@@ -161,7 +161,7 @@ class ContentModel:
 
 
 @lru_cache(maxsize=4)
-def fit_pages(pages: tuple[str, ...] = PAGES, rounds: int = 400, rate: float = 0.1, shrink: float = 0.005) -> ContentModel:
+def fit_pages(pages: tuple[str, ...] = PAGES, rounds: int = 1500, rate: float = 0.1, shrink: float = 0.005) -> ContentModel:
     """Fit by gradient ascent: observed less expected counts of features and of state pairs."""
     trees = [read_tree(p) for p in pages]
     forest = Forest(trees)

@@ -46,4 +46,12 @@ PAGES = (
     # An article followed by comments and adverts beside it.
     """<body><header>Site</header><article data-main><h2>Title</h2><p>One.</p><div class="promo" data-aside>Deal</div><div class="newsletter-signup" data-aside><form><p>Mail</p></form></div></article>
     <section class="reader-comments"><h3>Comments</h3><p>Hm</p></section><div class="ads"><p>Buy</p></div><div class="popup modal"><p>Stay!</p></div></body>""",
+    # Short articles in which adverts, forms and comments outnumber the paragraphs.
+    """<article data-main><p>One.</p><div class="ad" data-aside>Buy</div><div class="comments" data-aside><p>Hi</p><p>Ho</p></div></article>""",
+    """<article data-main><h1>Title</h1><p>One.</p><div class="advert" data-aside>Buy</div><p>Two.</p><form data-aside><p>Mail</p></form>
+    <section class="comments" data-aside><p>Hi</p></section><div class="related" data-aside><ul><li>More</li></ul></div><div class="share" data-aside>Share</div></article>""",
+    """<body><nav>Menu</nav><main data-main><p>One.</p><aside data-aside>Side</aside><nav data-aside>Pages</nav><div class="notice" data-aside>Note</div>
+    <section id="comments" data-aside><p>Hm</p></section></main><footer>End</footer></body>""",
+    """<body><div class="sidebar"><p>Links</p></div><div class="post" data-main><p>One.</p><div class="ads" data-aside><p>Buy</p></div>
+    <div class="comment-list" data-aside><p>Yes</p></div><div class="author-box" data-aside><p>A writes</p></div></div></body>""",
 )

@@ -26,7 +26,7 @@ from sales_baseline.llm.text import mix, slices, span_hashes, utf8
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
-#: Log-weight of a raw byte: low enough that bytes only stand where no piece fits.
+#: Log-weight of a raw byte, which stands only for characters that pieces do not cover.
 BYTE_WEIGHT = -40.0
 SLICE_BYTES = 1 << 20
 
@@ -76,11 +76,13 @@ class Lattice:
             if raw:
                 self.byte_piece[piece[0]] = i
                 self.weight[i] = BYTE_WEIGHT
+        self.bare = self.piece[self.child[0]] < 0  # bytes that are no piece by themselves
 
     def edges(self, data: np.ndarray, left: np.ndarray):
         """Start, length and piece of every edge; ``left`` is how many bytes a word still has at each place."""
         at, node = np.arange(len(data)), np.zeros(len(data), np.int32)
-        starts, sizes, found = [at], [np.ones(len(data), np.int64)], [self.byte_piece[data]]
+        raw = np.flatnonzero(self.bare[data])
+        starts, sizes, found = [raw], [np.ones(len(raw), np.int64)], [self.byte_piece[data[raw]]]
         size = 0
         while len(at):
             node = self.child[node, data[at + size]]
