@@ -34,6 +34,8 @@ from sales_baseline.llm.text import in_slices, mix, shingle_sets
 LEAST = (3, 4)
 COUNTED = 5
 PARITY_BITS = 1024
+#: Sets whose parity bits are sent to every task rather than shuffled to the pairs: 30 MB.
+BROADCAST_PARITIES = 200_000
 SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
 LONGS = pa.list_(pa.int64())
 
@@ -176,20 +178,22 @@ def find_links(sets: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     met = stored(keys.join(shared, "key"))
     marks = stored(sets.select("id", "n", _parity(F.col("shingles")).alias("parity")))
-    one, two = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-    possible = may_link("n_a", "parity_a", "n_b", "parity_b")
+    one, two = (sized(marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")),
+                      BROADCAST_PARITIES) for x in "ab")
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        return pairs.join(one, "a").join(two, "b").where(may_link("n_a", "parity_a", "n_b", "parity_b")).select("a", "b").distinct()
+
     pivots = met.select(F.explode(F.array("first", "last")).alias("p"), "id").where("p != id").select(
         F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
-    links = stored(verified(pivots.join(one, "a").join(two, "b").where(possible).select("a", "b"), sets))
+    links = stored(verified(possible(pivots), sets))
     placed = met.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = stored(placed.join(main.select("key", "main"), "key").join(marks, "id"))
-    outside = apart.where("component != main").select(
-        "key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b"), F.col("component").alias("other"))
-    rest = apart.join(outside, "key").where(
-        (F.col("component") != F.col("other")) & may_link("n", "parity", "n_b", "parity_b")).select(
-        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+    apart = stored(placed.join(main.select("key", "main"), "key"))
+    outside = apart.where("component != main").select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+    rest = possible(apart.join(outside, "key").where("component != other").select(
+        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
     return links.union(verified(rest, sets))
 
 

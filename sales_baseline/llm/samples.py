@@ -13,9 +13,9 @@ from sales_baseline.plans.storage import output_root
 BROADCAST_IDS = 2_000_000
 
 
-def sized(ids: DataFrame) -> DataFrame:
-    """``ids``, marked for broadcast if a count proves them few; else Spark shuffles both sides."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def sized(rows: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """``rows``, marked for broadcast if a count proves them at most ``limit``; else Spark shuffles both sides."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
