@@ -16,8 +16,8 @@ Three steps keep the work near the number of links that matter:
 * Within a bucket of equal segments, classes are first compared with two pivots.
   Only members that are still in different components are then compared with
   each other. This finds the components without listing all pairs of a group.
-* A pair is verified only if 1,024 parity bits allow it: two sets differ in at
-  least as many shingles as bits, so no linked pair is lost.
+* A pair is verified only if parity bits, two or more for each shingle, allow it:
+  two sets differ in at least as many shingles as bits, so no linked pair is lost.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ from sales_baseline.llm.text import in_slices, mix, shingle_sets
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
 COUNTED = 5
-PARITY_BITS = 1024
-#: Sets whose parity bits are sent to every task rather than shuffled to the pairs: 30 MB.
-BROADCAST_PARITIES = 200_000
+LEAST_PARITY_BITS = 1024
+#: Parity bits, in 64-bit words, that are sent to every task rather than shuffled to the pairs: 32 MB.
+BROADCAST_WORDS = 4_000_000
 SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
 LONGS = pa.list_(pa.int64())
 
@@ -123,24 +123,33 @@ def _keys(shingles: Column) -> Column:
 
 
 def _parity(shingles: Column) -> Column:
-    """Parity of the number of shingles that fall on each bit, as 16 longs."""
+    """Parity of the number of shingles that fall on each bit. The number of bits is a power of two."""
 
     @F.arrow_udf("array<long>")
     def parity(sets: pa.Array) -> pa.Array:
-        flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
-        rows = np.repeat(np.arange(len(sets)), np.diff(offsets))
-        bits = (mix(flat[offsets[0]:offsets[-1]] + np.uint64(7)) % np.uint64(PARITY_BITS)).astype(np.int64)
-        odd = np.bincount(rows * PARITY_BITS + bits, minlength=len(sets) * PARITY_BITS) & 1
-        packed = np.packbits(odd.astype(bool)).view(np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(packed))
+        flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
+        sizes = np.diff(offsets)
+        bits = np.maximum(LEAST_PARITY_BITS, 2 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+        ends = np.concatenate(([0], np.cumsum(bits)))
+        place = (mix(flat[offsets[0]:offsets[-1]] + np.uint64(7)) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(np.repeat(ends[:-1], sizes) + place, minlength=int(ends[-1])) & 1
+        return lists(ends // 64, np.packbits(odd.astype(bool)).view(np.uint64))
 
     return parity(shingles)
 
 
+def folded(parity: Column, words: Column) -> Column:
+    """Parity bits brought to ``words`` words, where they have twice as many."""
+    halves = F.zip_with(F.slice(parity, F.lit(1), words), F.slice(parity, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parity) > words, halves).otherwise(parity)
+
+
 def may_link(n_a: str, parity_a: str, n_b: str, parity_b: str) -> Column:
     """Whether sizes and parity bits leave a link possible: it allows a seventh of both sizes as differences."""
-    apart = F.aggregate(F.zip_with(parity_a, parity_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    return (4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b)) & (7 * apart <= F.col(n_a) + F.col(n_b))
+    words = F.least(F.size(parity_a), F.size(parity_b))
+    apart = F.aggregate(F.zip_with(folded(F.col(parity_a), words), folded(F.col(parity_b), words), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda t, x: t + x)
+    return F.when(4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b), 7 * apart <= F.col(n_a) + F.col(n_b)).otherwise(False)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -178,8 +187,9 @@ def find_links(sets: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     met = stored(keys.join(shared, "key"))
     marks = stored(sets.select("id", "n", _parity(F.col("shingles")).alias("parity")))
-    one, two = (sized(marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")),
-                      BROADCAST_PARITIES) for x in "ab")
+    small = (marks.agg(F.sum(F.size("parity"))).first()[0] or 0) <= BROADCAST_WORDS
+    one, two = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    one, two = (F.broadcast(one), F.broadcast(two)) if small else (one, two)
 
     def possible(pairs: DataFrame) -> DataFrame:
         return pairs.join(one, "a").join(two, "b").where(may_link("n_a", "parity_a", "n_b", "parity_b")).select("a", "b").distinct()
