@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.text import LETTERS, ngrams, slices, utf8, words
+from sales_baseline.llm.text import LETTERS, ngrams, slices, text_udf, utf8, words
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -146,7 +146,7 @@ def _match_block(texts: DataFrame, items: DataFrame) -> DataFrame:
     known = Items.read([t for _, t in listed])
     coarse = known.coarse()
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def seeds_in(column: pa.Array) -> pa.Array:
         done = [pa.array([], pa.list_(pa.int32()))]
         for part in slices(column):
@@ -164,7 +164,7 @@ def _match_block(texts: DataFrame, items: DataFrame) -> DataFrame:
     rare = known.rare(frequency)
     narrow = rare.coarse()
 
-    @F.arrow_udf("array<struct<item:int,score:double>>")
+    @text_udf("array<struct<item:int,score:double>>")
     def matched(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([], HITS), *(match_slice(rare, narrow, part) for part in slices(column))])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.labelled_pages import PAGES
-from sales_baseline.llm.text import in_slices
+from sales_baseline.llm.text import in_slices, text_udf
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -189,7 +189,7 @@ def fit_pages(pages: tuple[str, ...] = PAGES, rounds: int = 1500, rate: float =
 def main_text(html: Column, model: ContentModel) -> Column:
     """Main text of a page, one line per block; null, empty or text-free pages give an empty string."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
         return in_slices(pages, lambda part: pa.array(model.texts(part.to_pylist()), pa.string()), pa.string())
 

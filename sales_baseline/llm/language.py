@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.samples import bounded_sample, remainder
-from sales_baseline.llm.text import LETTERS, LOWER, in_slices, utf8
+from sales_baseline.llm.text import LETTERS, LOWER, in_slices, text_udf, utf8
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -136,7 +136,7 @@ def identify(net: ByteNetwork, text: Column) -> Column:
     With no labelled text to learn from, every text is ``und``.
     """
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @text_udf("struct<lang_pred:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
         return in_slices(texts, lambda part: predict_batch(net, part), RESULT)
 

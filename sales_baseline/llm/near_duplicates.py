@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.samples import sized, stored
-from sales_baseline.llm.text import in_slices, mix, shingle_sets
+from sales_baseline.llm.text import in_slices, mix, shingle_sets, text_udf
 
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
@@ -106,7 +106,7 @@ def _shingles(text: Column) -> Column:
         grams, offsets = shingle_sets(part)
         return lists(offsets, grams)
 
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def read(texts: pa.Array) -> pa.Array:
         return in_slices(texts, sets, LONGS)
 
@@ -114,7 +114,7 @@ def _shingles(text: Column) -> Column:
 
 
 def _keys(shingles: Column) -> Column:
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def keys(sets: pa.Array) -> pa.Array:
         flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
         return pa.array([segment_keys(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], LONGS)
@@ -125,7 +125,7 @@ def _keys(shingles: Column) -> Column:
 def _parity(shingles: Column) -> Column:
     """Parity of the number of shingles that fall on each bit. The number of bits is a power of two."""
 
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def parity(sets: pa.Array) -> pa.Array:
         flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
         sizes = np.diff(offsets)
@@ -217,11 +217,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    @F.arrow_udf("struct<n:long,low:long,high:long>")
+    @text_udf("struct<n:long,low:long,high:long>")
     def summary(column: pa.Array) -> pa.Array:
         return in_slices(column, summarise, SUMMARY)
 
-    @F.arrow_udf("array<long>")
+    @text_udf("array<long>")
     def coded(column: pa.Array) -> pa.Array:
         return in_slices(column, counted, LONGS)
 

@@ -22,13 +22,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.text import mix, slices, span_hashes, utf8
+from sales_baseline.llm.text import mix, slices, span_hashes, text_udf, utf8
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Log-weight of a raw byte, which stands only for characters that pieces do not cover.
 BYTE_WEIGHT = -40.0
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=2)
@@ -191,7 +191,7 @@ def encode(text: Column, key: Column, model_path: str, sharpness: float = 1.0, s
     """Piece ids of ``text`` as array<int>, sampled by ``key``: equal keys and texts give equal pieces."""
     pieces = read_pieces(model_path)
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def sampled(texts: pa.Array, keys: pa.Array) -> pa.Array:
         model, hashes, at, done = lattice(pieces, sharpness), keys.to_numpy(zero_copy_only=False).view(np.uint64), 0, []
         for part in slices(texts, SLICE_BYTES):
@@ -206,7 +206,7 @@ def decode(ids: Column, model_path: str) -> Column:
     """The text that piece ids stand for; null stays null. Bytes that form no character become U+FFFD."""
     table = [piece for piece, _ in read_pieces(model_path)]
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def joined(lists: pa.Array) -> pa.Array:
         flat, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
         valid = lists.is_valid().to_pylist()

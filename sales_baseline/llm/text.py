@@ -12,8 +12,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
+BATCH_ROWS = 1000
 SHINGLE_WORDS = 5
 
 _BYTES = np.arange(256)
@@ -30,6 +33,14 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 2)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
+def text_udf(kind: str):
+    """An Arrow function over texts. The session's record batches are held to 1,000 rows, since texts can be long."""
+    conf, setting = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, str(BATCH_ROWS))
+    return F.arrow_udf(kind)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over a 64-bit hash."""
     x = x ^ (x >> np.uint64(33))

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_baseline.llm.text import text_udf
 from sales_baseline.plans.storage import output_root
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -40,7 +41,7 @@ def count_tokens(text: Column, ranks_path: str) -> Column:
             _ENCODERS[ranks_path] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return _ENCODERS[ranks_path]
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
         encode = encoder().encode_ordinary
         return pa.array([len(encode(x.as_py() or "")) for x in texts], pa.int64())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.samples import bounded_sample, remainder
-from sales_baseline.llm.text import LETTERS, in_slices, utf8, words
+from sales_baseline.llm.text import LETTERS, in_slices, text_udf, utf8, words
 
 SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 #: First bytes of a word that count as features beside the word, so that inflected forms share weight.
@@ -120,7 +120,7 @@ def score_toxicity(model: SentenceModel, text: Column) -> Column:
     A text that is null or has no words scores 0 and has no such sentences.
     """
 
-    @F.arrow_udf("struct<score:double,sentences:array<string>>")
+    @text_udf("struct<score:double,sentences:array<string>>")
     def score(texts: pa.Array) -> pa.Array:
         return in_slices(texts, lambda part: score_batch(model, part), RESULT)
 
