@@ -111,11 +111,8 @@ def missing_direct_accounts(direct: DataFrame, baseline: DataFrame,
 
 def _patch(sales: DataFrame, party: str, customers: DataFrame, missing: DataFrame,
            products: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
-    rows = (
-        sales.join(F.broadcast(products.select("prod_key", "category_key", "category")), "prod_key")
-        .join(customers.select(F.col("cust_key").alias(party), "fn_code"), party)
-        .join(missing.select(*P, "fn_code"), [*P, "fn_code"])
-    )
+    buyers = customers.select(F.col("cust_key").alias(party), "fn_code").join(missing.select(*P, "fn_code"), "fn_code")
+    rows = sales.join(buyers, [*P, party]).join(products.select("prod_key", "category_key", "category"), "prod_key")
     return rows.groupBy(*P, *KPI_KEYS).agg(
         F.lit(CORE_DIVISION).alias("z_e"), *[c.alias(n) for n, c in measures.items()]
     )

@@ -60,34 +60,34 @@ def period_bounds(days: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Period:
-    """Resolved period: its days and literal scan bounds."""
+    """Resolved period: its days, its quarters, and the (first day, day after the last) ranges to scan."""
 
     halves: tuple[tuple[str, str], ...]
     days: DataFrame
-    start: datetime.date | None
-    end_excl: datetime.date | None
+    ranges: tuple[tuple[datetime.date, datetime.date], ...]
     quarters: tuple[str, ...] = ()
 
-    @property
-    def empty(self) -> bool:
-        return self.start is None
-
 
 def resolve_period(calendar: DataFrame, halves: Iterable[tuple[str, str]]) -> Period:
-    """Build the period of ``halves`` and fetch its bounds as literals.
+    """Build the period of ``halves`` and fetch the bounds of each as literals.
 
-    The bounds are one row, fetched once, so that the fact filter is a literal
-    range that reaches the Parquet scan (row-group skipping, partition pruning).
-    The same query lists the period's quarter labels.
+    The bounds are one row per half, fetched once, so that the fact filter is a
+    literal range that reaches the Parquet scan (row-group skipping, partition
+    pruning) and leaves out the time between halves that do not touch. The same
+    query lists the period's quarter labels.
     """
     halves = tuple(halves)
     days = period_days(calendar, halves)
-    row = days.agg(
-        F.min("day"), F.max("day"), F.array_sort(F.collect_set("quarter"))
-    ).first()
-    start, last, quarters = row[0], row[1], tuple(row[2] or ())
-    end_excl = None if last is None else last + datetime.timedelta(days=1)
-    return Period(halves=halves, days=days, start=start, end_excl=end_excl, quarters=quarters)
+    found = days.groupBy(*PERIOD_KEYS).agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.collect_set("quarter").alias("quarters")).collect()
+    ranges: list[tuple[datetime.date, datetime.date]] = []
+    for first, last in sorted((r["first"], r["last"]) for r in found if r["first"] is not None):
+        end = last + datetime.timedelta(days=1)
+        if ranges and first <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+        else:
+            ranges.append((first, end))
+    return Period(halves=halves, days=days, ranges=tuple(ranges), quarters=tuple(sorted({q for r in found for q in r["quarters"]})))
 
 
 def single_half(calendar: DataFrame, fy: str, half: str) -> Period:
@@ -100,13 +100,11 @@ def in_period(fact: DataFrame, period: Period, once: bool = False) -> DataFrame:
     """Fact rows of the period, labelled with fy, half and quarter.
 
     Rows are kept once per matching calendar row, or once in all with ``once``.
-    The literal range filter is pushed into the scan.
+    The literal range filters are pushed into the scan.
     """
-    if period.empty:
-        fact = fact.where(F.lit(False))
-    else:
-        lo = F.lit(period.start).cast("timestamp_ntz")
-        hi = F.lit(period.end_excl).cast("timestamp_ntz")
-        fact = fact.where((F.col("day_date") >= lo) & (F.col("day_date") < hi))
+    inside = F.lit(False)
+    for first, end in period.ranges:
+        inside |= (F.col("day_date") >= F.lit(first).cast("timestamp_ntz")) & (F.col("day_date") < F.lit(end).cast("timestamp_ntz"))
+    fact = fact.where(inside)
     days = period.days.dropDuplicates(["fy", "half", "day"]) if once else period.days
     return fact.join(days, F.to_date(fact["day_date"]) == days["day"]).drop("day")

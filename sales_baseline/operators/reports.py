@@ -19,7 +19,7 @@ from sales_baseline.functions import as_double, channel_of
 from sales_baseline.operators import baseline as core
 from sales_baseline.operators.dimensions import latest_account_name, scoped_products
 from sales_baseline.operators.period import PERIOD_KEYS, Period, resolve_period, validate_half
-from sales_baseline.operators.rollup import PeriodSales, aligned_quarter_measures, period_sales
+from sales_baseline.operators.rollup import PeriodSales, aligned_quarter_measures
 from sales_baseline.operators.scenarios import (
     ELECTRO_SCENARIOS,
     GROOMING_SCENARIOS,
@@ -46,8 +46,7 @@ def sort_report(df: DataFrame) -> DataFrame:
 class Baseline:
     """All stages of the baseline reports for the fiscal halves of ``period``.
 
-    ``materialize`` checkpoints the period's pre-aggregated facts, which pays
-    off when several branches read them (the full reports).
+    ``materialize`` checkpoints the small stages that the full reports read twice.
     """
 
     def __init__(self, tables: Tables, period: Period, materialize: bool = True):
@@ -56,11 +55,11 @@ class Baseline:
         self.materialize = materialize
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        """A stage built from the period aggregates and read twice: checkpointed in full builds.
+        """A stage summed from the facts and read twice: checkpointed in full builds.
 
         These stages are small (bounded by accounts, categories and quarters),
-        so writing them once is cheaper than joining the period aggregates
-        again for the second reader, and it keeps later plans short.
+        so writing them once is cheaper than reading the facts again for the
+        second reader, and it keeps later plans short.
         """
         return df.checkpoint(eager=True) if self.materialize else df
 
@@ -74,9 +73,7 @@ class Baseline:
     # shared inputs --------------------------------------------------------
     @cached_property
     def sales(self) -> PeriodSales:
-        t = self.tables
-        return period_sales(t.ship_facts, t.move_facts, t.garp_facts, t.outbound_facts,
-                            self.period, materialize=self.materialize)
+        return PeriodSales(self.tables, self.period)
 
     @cached_property
     def dims(self) -> Dimensions:

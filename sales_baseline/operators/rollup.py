@@ -1,21 +1,20 @@
-"""Quarter rollups of the facts, and the pre-aggregated sales every report reads.
+"""Quarter rollups of the facts, and the period's sales that every report reads.
 
-Facts are summed before any dimension join. A hot mapping key (one retail
+Rollups sum straight to mapping key and quarter. A hot mapping key (one retail
 chain may carry a large share of all rows) is collapsed by map-side partial
-aggregation, so no reducer sees more than one row per group and task; the joins
-that follow work on a frame bounded by the dimensions, not by the facts.
+aggregation, so no reducer sees more than one row per group and task.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_baseline.functions import money, money_zero, party_key
 from sales_baseline.operators.period import PERIOD_KEYS, Period, in_period
+from sales_baseline.sources.tables import Tables
 
 KEY = "customer_org_mapping_key"
 P = list(PERIOD_KEYS)
@@ -43,118 +42,69 @@ def quarter_category_rollup(fact: DataFrame, period: Period, measure: str, name:
     )
 
 
-@dataclass(frozen=True)
 class PeriodSales:
-    """Facts of a period summed to the grain the attribution rules need.
+    """The four facts of a period, ready for attribution. Nothing is read before it is asked for.
 
-    ``ship``: fy, half, quarter, mapping key, prod_key, whkey (integer),
-    ship_to_site_key -> gross, rows.
-    ``move``: the same plus cust_key (integer) -> gross, net, rows.
-    ``side``: fy, half, quarter, mapping key, category_key -> garp, outbound.
+    ``ship`` and ``move`` are single sales lines with ``gross`` (and ``net``) and
+    party keys as integers. Whoever reads them first joins the few products and
+    accounts of interest and then sums, so the sums stay small and only the needed
+    columns and rows are shuffled.
     """
 
-    ship: DataFrame
-    move: DataFrame
-    side: DataFrame
-
-
-def shipment_sales(ship: DataFrame, period: Period) -> DataFrame:
-    """Shipments of the period summed per product, receiver and site."""
-    return (
-        in_period(ship, period)
-        .groupBy(
-            *P,
-            "quarter",
-            KEY,
-            "prod_key",
-            party_key("whkey").alias("whkey"),
-            "ship_to_site_key",
-        )
-        .agg(_sum("gross_transact_amt").alias("gross"), F.count(F.lit(1)).alias("rows"))
-    )
-
-
-def move_sales(move: DataFrame, period: Period) -> DataFrame:
-    """Indirect sales of the period summed per product, customer, warehouse and site."""
-    return (
-        in_period(move, period)
-        .groupBy(
-            *P,
-            "quarter",
-            KEY,
-            "prod_key",
-            party_key("cust_key").alias("cust_key"),
-            party_key("whkey").alias("whkey"),
-            "ship_to_site_key",
-        )
-        .agg(
-            _sum("gross_transact_amt").alias("gross"),
-            _sum("net_transact_amt").alias("net"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
-
-
-def side_sales(garp: DataFrame, outbound: DataFrame, period: Period) -> DataFrame:
-    """garp and outbound of the period per mapping key, category and quarter, in one aggregate.
-
-    A measure without rows in a group is NULL, as is one whose values are all NULL.
-    """
-    g = in_period(garp, period).select(
-        *P, "quarter", KEY, F.col("sl_category_key").alias("category_key"),
-        money("garp_value").alias("garp"), F.lit(None).cast("decimal(38,4)").alias("outbound"),
-    )
-    o = in_period(outbound, period).select(
-        *P, "quarter", KEY, F.col("sl_category_key").alias("category_key"),
-        F.lit(None).cast("decimal(38,4)").alias("garp"), money("giv_outbound").alias("outbound"),
-    )
-    return g.unionByName(o).groupBy(*P, "quarter", KEY, "category_key").agg(
-        _sum("garp").alias("garp"), _sum("outbound").alias("outbound")
-    )
-
-
-def period_sales(ship: DataFrame, move: DataFrame, garp: DataFrame, outbound: DataFrame,
-                 period: Period, materialize: bool = True) -> PeriodSales:
-    """Aggregate the four facts of a period once for all branches of a report.
-
-    With ``materialize`` the aggregates are checkpointed to the session's
-    checkpoint folder, so every branch of the report reads them instead of
-    scanning the facts again, and a lost executor recomputes from there. The
-    three independent jobs are submitted together.
-    """
-    sales = PeriodSales(
-        ship=shipment_sales(ship, period),
-        move=move_sales(move, period),
-        side=side_sales(garp, outbound, period),
-    )
-    if not materialize:
-        return sales
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        ship, move, side = pool.map(lambda df: df.checkpoint(eager=True), (sales.ship, sales.move, sales.side))
-    return PeriodSales(ship=ship, move=move, side=side)
+    def __init__(self, tables: Tables, period: Period):
+        self.tables, self.period = tables, period
+
+    @cached_property
+    def ship(self) -> DataFrame:
+        """fy, half, quarter, mapping key, prod_key, whkey, ship_to_site_key, gross, rows (always 1)."""
+        return in_period(self.tables.ship_facts, self.period).select(
+            *P, "quarter", KEY, "prod_key", party_key("whkey").alias("whkey"), "ship_to_site_key",
+            F.col("gross_transact_amt").alias("gross"), F.lit(1).cast("long").alias("rows"))
+
+    @cached_property
+    def move(self) -> DataFrame:
+        """As ``ship``, with cust_key and net too."""
+        return in_period(self.tables.move_facts, self.period).select(
+            *P, "quarter", KEY, "prod_key", party_key("cust_key").alias("cust_key"), party_key("whkey").alias("whkey"),
+            "ship_to_site_key", F.col("gross_transact_amt").alias("gross"), F.col("net_transact_amt").alias("net"),
+            F.lit(1).cast("long").alias("rows"))
+
+    @cached_property
+    def garp(self) -> DataFrame:
+        """fy, half, quarter, mapping key, category_key, garp."""
+        return in_period(self.tables.garp_facts, self.period).select(
+            *P, "quarter", KEY, F.col("sl_category_key").alias("category_key"), F.col("garp_value").alias("garp"))
+
+    @cached_property
+    def outbound(self) -> DataFrame:
+        """fy, half, quarter, mapping key, category_key, outbound."""
+        return in_period(self.tables.outbound_facts, self.period).select(
+            *P, "quarter", KEY, F.col("sl_category_key").alias("category_key"), F.col("giv_outbound").alias("outbound"))
+
+    @cached_property
+    def side(self) -> DataFrame:
+        """garp and outbound per mapping key, category and quarter, in one aggregate.
+
+        A measure without rows in a group is NULL, as is one whose values are all NULL.
+        """
+        return self.garp.unionByName(self.outbound, allowMissingColumns=True).groupBy(*P, "quarter", KEY, "category_key").agg(
+            _sum("garp").alias("garp"), _sum("outbound").alias("outbound"))
 
 
 def aligned_quarter_measures(sales: PeriodSales) -> DataFrame:
     """Five measures side by side per period, mapping key and quarter seen in any fact.
 
-    A missing or all-NULL measure is 0. The NULL mapping key keeps one row per
-    quarter with every measure 0: it never matches a mapping, and its amounts are
-    not attributed to anyone.
+    All facts go through one aggregate, whose map-side part collapses a hot key
+    before the shuffle. A missing or all-NULL measure is 0. The NULL mapping key
+    keeps one row per quarter with every measure 0: it never matches a mapping,
+    and its amounts are not attributed to anyone.
     """
+    keys = (*P, KEY, "quarter")
+    stacked = sales.ship.select(*keys, F.col("gross").alias("ship_giv"))
+    for part in (sales.move.select(*keys, F.col("gross").alias("move_giv"), F.col("net").alias("move_niv")),
+                 sales.garp.select(*keys, "garp"), sales.outbound.select(*keys, "outbound")):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
     z = money_zero()
-    null = F.lit(None).cast("decimal(38,4)")
-    ship = sales.ship.select(*P, KEY, "quarter", F.col("gross").alias("ship_giv"),
-                             null.alias("move_giv"), null.alias("move_niv"),
-                             null.alias("garp"), null.alias("outbound"))
-    move = sales.move.select(*P, KEY, "quarter", null.alias("ship_giv"),
-                             F.col("gross").alias("move_giv"), F.col("net").alias("move_niv"),
-                             null.alias("garp"), null.alias("outbound"))
-    side = sales.side.select(*P, KEY, "quarter", null.alias("ship_giv"), null.alias("move_giv"),
-                             null.alias("move_niv"), "garp", "outbound")
-    names = ("ship_giv", "move_giv", "move_niv", "garp", "outbound")
-    return ship.unionByName(move).unionByName(side).groupBy(*P, KEY, "quarter").agg(
-        *[
-            F.when(F.col(KEY).isNull(), z).otherwise(F.coalesce(_sum(n), z)).alias(n)
-            for n in names
-        ]
-    )
+    return stacked.groupBy(*keys).agg(*[
+        F.when(F.col(KEY).isNull(), z).otherwise(F.coalesce(_sum(n), z)).alias(n)
+        for n in ("ship_giv", "move_giv", "move_niv", "garp", "outbound")])

@@ -7,7 +7,7 @@ or the warehouse's next-year account. The nine scenarios of the grooming and
 electro divisions are values of one :class:`Scenario` type, so the crediting
 joins and the check for uncredited sales come from the same definitions.
 
-All scenarios read the pre-aggregated period sales, never the raw facts.
+Sales meet the products and accounts of a scenario first and are summed after that.
 """
 
 from __future__ import annotations

@@ -9,12 +9,13 @@ import tempfile
 
 import pytest
 
-from sales_baseline.operators.analytics import account_mix_features, rake_targets
+from sales_baseline.operators.analytics import account_lapse, account_mix_features, approx_quantiles, approx_sites, rake_targets
+from sales_baseline.operators.period import resolve_period
 from sales_baseline.operators.quality import account_name_conflicts
 from sales_baseline.operators.reports import Baseline
 from sales_baseline.operators.scenarios import SCENARIOS, attribute
 from sales_baseline.plans import jobs
-from tests.helpers import bundle, dec, rows_of, ts
+from tests.helpers import bundle, calendar_rows, dec, rows_of, ts
 from tests.test_semantics import HALF, customer, move, ship
 
 DAY = ts(2025, 2, 1)
@@ -90,3 +91,41 @@ def test_incremental_totals_ignore_time_zones_and_take_up_a_fact_that_loads_late
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {"ship_facts": (1, 100.0), "garp_facts": (1, 7.0)}
+
+
+def test_indirect_sales_of_an_unmapped_direct_account_are_patched(spark):
+    t = bundle(
+        spark,
+        product_dim=[(10, "Laundry", "Active"), (20, "Shave Care", "Active")],
+        customer_dim=[customer("7", "RT", "P1", "FN One", "Z-DC"), customer("8", "RT", "M1", "FN Mapped", "Z-DC")],
+        giv_mapping=[(6, 101, None, None, "M1", "FN Mapped")],
+        move_facts=[move(DAY, 5, 10, "07", "900", None, 100, 90), move(DAY, 5, 20, "7", "900", None, 1, 1),
+                    move(DAY, 6, 10, "8", "900", None, 40, 30)],
+    )
+    b = Baseline.for_halves(t, HALF, materialize=False)
+    got = b.move_patch.select("fn_code", "category", "quarter", "ships_in_giv", "ship_giv", "move_giv", "move_niv")
+    assert rows_of(got) == [("P1", "Laundry", "Q3", 100.0, 0.0, 100.0, 90.0)]
+
+
+def test_account_without_current_sales_has_lapsed(spark):
+    now, before = ("FY2425", "2H"), ("FY2324", "2H")
+    rows = [(*before, "GONE", 10.0), (*before, "BACK", 10.0), (*now, "BACK", 1.0), (*before, "RETURNS", 10.0), (*now, "RETURNS", -2.0), (*now, "NEW", 5.0)]
+    report = spark.createDataFrame(rows, "fy string, half string, fn_code string, ships_in_giv double")
+    assert rows_of(account_lapse(report, now, before)) == [("GONE", 10.0, 0.0), ("RETURNS", 10.0, -2.0)]
+
+
+def test_sites_and_amount_quantiles(spark):
+    t = bundle(spark, product_dim=[(10, "Laundry", "Active")],
+               ship_facts=[ship(DAY, 5, 10, "1", 70 + i % 3, i) for i in range(1, 101)] + [ship(DAY, 5, 10, "1", None, None)])
+    period = resolve_period(t.fiscal_calendar, HALF)
+    assert rows_of(approx_sites(t.ship_facts, period)) == [(5, "Q3", 3)]
+    assert rows_of(approx_quantiles(t.ship_facts, t.product_dim, period)) == [("Laundry", 100, 50.0, 90.0, 99.0)]
+
+
+def test_time_between_two_halves_is_not_read(spark):
+    calendar = calendar_rows("FY2324") + calendar_rows("FY2425")
+    t = bundle(spark, fiscal_calendar=calendar)
+    apart = resolve_period(t.fiscal_calendar, [("FY2324", "2H"), ("FY2425", "2H")])
+    assert [(str(a), str(b)) for a, b in apart.ranges] == [("2024-01-01", "2024-07-01"), ("2025-01-01", "2025-07-01")]
+    whole_year = resolve_period(t.fiscal_calendar, [("FY2425", "1H"), ("FY2425", "2H")])
+    assert [(str(a), str(b)) for a, b in whole_year.ranges] == [("2024-07-01", "2025-07-01")]
