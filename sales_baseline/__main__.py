@@ -2,7 +2,7 @@
 
     python -m sales_baseline report   --root R --out O [--fy FY2425] [--half 2H] [--which combined|electro]
     python -m sales_baseline refresh  --root R --out O [--fy FY2425]
-    python -m sales_baseline backfill --root R --out O
+    python -m sales_baseline backfill --root R --out O [--again FY2425/1H ...]
     python -m sales_baseline export   --root R --out O [--fy FY2425] [--half 2H]
 
 With spark-submit, pass the same arguments after the module path. Outputs go
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--fy", default=DEFAULT_FY)
     parser.add_argument("--half", default=DEFAULT_HALF)
     parser.add_argument("--which", choices=["combined", "electro"], default="combined")
+    parser.add_argument("--again", nargs="*", default=[], metavar="FY/HALF", help="complete halves that backfill computes once more")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"sales-baseline-{args.command}").getOrCreate()
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         jobs.fiscal_year_refresh(spark, tables, args.fy, args.out)
     elif args.command == "backfill":
-        done = jobs.history_backfill(spark, tables, args.out)
+        done = jobs.history_backfill(spark, tables, args.out, [tuple(h.split("/")) for h in args.again])
         print(f"computed {len(done)} halves")
     else:
         print(jobs.export_submission(spark, tables, args.fy, args.half, args.out))

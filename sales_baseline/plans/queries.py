@@ -533,7 +533,7 @@ def quarterly_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_sites_per_account(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct ship-to sites per mapping key and quarter of the half."""
+    """Distinct ship-to sites per mapping key and quarter of the half."""
     tables, period = _period(spark, root, DEFAULT_FY, DEFAULT_HALF)
     return analytics.approx_sites(tables.ship_facts, period)
 

@@ -10,7 +10,7 @@ from sales_baseline.operators.dimensions import latest_mapping
 from sales_baseline.plans import jobs, queries
 from sales_baseline.sources.tables import Tables
 from sales_baseline.streaming import jobs as stream_jobs
-from tests.helpers import dec, frame, rows_of, same_rows, ts
+from tests.helpers import bundle, dec, frame, rows_of, same_rows, ts
 
 
 def test_fiscal_year_refresh_is_idempotent_and_matches_single_halves(spark, small):
@@ -31,7 +31,8 @@ def test_backfill_resumes_without_recomputing(spark, small):
     done = jobs.history_backfill(spark, tables, path)
     assert done
     before = rows_of(jobs.read_report_partitions(spark, path))
-    assert jobs.history_backfill(spark, tables, path) == []
+    still_running = jobs.history_backfill(spark, tables, path)
+    assert ("FY2425", "1H") in done and ("FY2425", "1H") not in still_running
     assert rows_of(jobs.read_report_partitions(spark, path)) == before
     one_half = jobs.read_report_partitions(spark, path).where(
         (F.col("fy") == "FY2425") & (F.col("half") == "2H"))
@@ -109,3 +110,33 @@ def test_fiscal_year_refresh_leaves_other_years_alone(spark, small):
     after = jobs.read_report_partitions(spark, path)
     assert rows_of(after.where(F.col("fy") == "FY2324")) == before
     assert {r[0] for r in after.select("fy").distinct().collect()} == {"FY2324", "FY2425"}
+
+
+def test_backfill_leaves_running_halves_open_and_computes_a_complete_one_again(spark):
+    path = tempfile.mkdtemp(prefix="reopened-")
+    mapping = [(5, 101, None, None, "A1", "FN A")]
+
+    def shipments(*amounts):
+        # made-up shipments of the first half; the last load is in the second
+        return [(i, ts(2024, 8, 1), 5, 10, "7", 70, dec(x), ts(2025, 2, 1)) for i, x in enumerate(amounts)]
+
+    def total():
+        return rows_of(jobs.read_report_partitions(spark, path).select("half", "ship_giv"))
+
+    first = bundle(spark, giv_mapping=mapping, ship_facts=shipments(100))
+    late = bundle(spark, giv_mapping=mapping, ship_facts=shipments(100, 5))
+    assert jobs.history_backfill(spark, first, path) == [("FY2425", "1H"), ("FY2425", "2H")]
+    assert jobs.history_backfill(spark, late, path) == [("FY2425", "2H")]
+    assert total() == [("1H", 100.0)]
+    jobs.history_backfill(spark, late, path, again=[("FY2425", "1H")])
+    assert total() == [("1H", 105.0)]
+
+
+def test_csv_keeps_every_text_as_it_is(spark):
+    path = tempfile.mkdtemp(prefix="csv-")
+    # made-up names with everything that CSV treats specially
+    texts = ["two\nlines", "two\r\nlines", 'a "quoted" name', '"', "back\\slash", "\\", '\\"', " blanks ", "", None, "a,b", "#", "NULL"]
+    rows = spark.createDataFrame([(i, t, None if i % 2 else 0.1) for i, t in enumerate(texts)], "n int, name string, x double")
+    jobs.write_csv(rows.repartition(3), f"{path}/names")
+    got = jobs.read_csv(spark, f"{path}/names", "n int, name string, x double")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in rows.collect())
