@@ -1,8 +1,9 @@
-"""Benchmark passages in training text, found by rare seeds and local alignment.
+"""Benchmark passages in training text, found by seeds and local alignment.
 
-Three-word sequences of a benchmark item that few documents share are seeds.
-Where a document has one, Smith-Waterman alignment compares the words around it
-with the item, so copies with changed, dropped or added words still score high.
+Every three-word sequence of a benchmark item is a seed. Where a document has
+one, Smith-Waterman alignment compares the words around it with the item, so
+copies with changed, dropped or added words still score high. Alignment is
+skipped only where too few of the item's words are near for a sufficient score.
 """
 
 from __future__ import annotations
@@ -45,15 +46,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(hashes, offsets, seeds[order], item[order], (first - offsets[item])[order])
 
-    def rare(self, frequency: np.ndarray) -> Items:
-        """Keep each item's rarer half of seeds, with ties: comparing within an item keeps copied ones."""
-        order = np.lexsort((frequency, self.item))
-        starts = np.searchsorted(self.item[order], np.arange(len(self.offsets) - 1))
-        middle = starts + (np.bincount(self.item, minlength=len(starts)) - 1) // 2
-        limit = frequency[order][np.minimum(middle, len(order) - 1)] if len(order) else frequency
-        keep = frequency <= limit[self.item]
-        return Items(self.hashes, self.offsets, self.seeds[keep], self.item[keep], self.place[keep])
-
     def coarse(self) -> np.ndarray:
         """Whether any seed begins with these 20 bits: most words of a document end here."""
         table = np.zeros(1 << 20, bool)
@@ -69,6 +61,28 @@ class Items:
         return np.repeat(maybe, many), np.repeat(low, many) + np.arange(many.sum()) - skip
 
 
+def alignable(items: Items, item: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether enough of each item's words occur from ``low`` to ``high`` for a sufficient score, if all of them matched."""
+    size = items.offsets[item + 1] - items.offsets[item]
+    ends = np.cumsum(size)
+    kinds, kind = np.unique(hashes, return_inverse=True)
+    span = len(hashes) + 1
+    places = np.append(np.sort(kind * span + np.arange(len(hashes))), np.iinfo(np.int64).max)
+    enough = np.zeros(len(item), bool)
+    at = 0
+    while at < len(item):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + 1_000_000)))
+        many = size[at:stop]
+        owner = np.repeat(np.arange(at, stop), many)
+        word = items.hashes[items.offsets[item[owner]] + np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)]
+        same = np.minimum(np.searchsorted(kinds, word), len(kinds) - 1)
+        near = places[np.searchsorted(places, same * span + low[owner])] < same * span + high[owner]
+        count = np.bincount(owner[near & (kinds[same] == word)] - at, minlength=stop - at)
+        enough[at:stop] = count >= CONTAMINATED * many
+        at = stop
+    return enough
+
+
 def align(items: Items, item: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Best local alignment score of each item with the document words from ``low`` to ``high``, as a share."""
     score = np.zeros(len(item))
@@ -111,10 +125,12 @@ def match_slice(items: Items, coarse: np.ndarray, column: pa.Array) -> pa.Array:
     new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] // np.maximum(size[1:], 1) != begin[:-1] // np.maximum(size[:-1], 1))
     last = np.flatnonzero(np.append(new[1:], True)) if len(doc) else np.zeros(0, int)
     edges = np.searchsorted(rows, np.arange(len(column) + 1))
-    slack = size[new] // 2
+    slack = size[new]  # a copy with more added words than the item is long cannot score enough
     low = np.maximum(begin[new] - slack, edges[doc[new]])
     high = np.minimum(begin[last] + size[last] + slack, edges[doc[new] + 1])
     doc, item = doc[new], item[new]
+    able = alignable(items, item, hashes, low, high)
+    doc, item, low, high = doc[able], item[able], low[able], high[able]
     score = align(items, item, hashes, low, high)
     good = score >= CONTAMINATED
     found: list[dict[int, float]] = [{} for _ in range(len(column))]
@@ -126,8 +142,8 @@ def match_slice(items: Items, coarse: np.ndarray, column: pa.Array) -> pa.Array:
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score) for every document that holds a benchmark item's text, score 0.5 to 1.
 
-    An item of fewer than three words has no seed and is never found; null
-    texts count as empty. Rows with a null item_id are ignored. Repeated rows
+    A copy is found if it keeps three words of the item in a row, so an item of
+    fewer than three words never is. Null texts count as empty. Rows with a null item_id are ignored. Repeated rows
     of a document give repeated results.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -146,27 +162,9 @@ def _match_block(texts: DataFrame, items: DataFrame) -> DataFrame:
     known = Items.read([t for _, t in listed])
     coarse = known.coarse()
 
-    @text_udf("array<int>")
-    def seeds_in(column: pa.Array) -> pa.Array:
-        done = [pa.array([], pa.list_(pa.int32()))]
-        for part in slices(column):
-            hashes, _, rows = words(*utf8(part), IN_WORD)
-            grams, row, _ = ngrams(hashes, rows, SEED_WORDS)
-            hit, seed = known.find(grams, coarse)
-            pairs = np.unique(row[hit] * (len(known.seeds) + 1) + seed)
-            ends = np.searchsorted(pairs, np.arange(len(part) + 1) * (len(known.seeds) + 1)).astype(np.int32)
-            done.append(pa.ListArray.from_arrays(pa.array(ends), pa.array((pairs % (len(known.seeds) + 1)).astype(np.int32))))
-        return pa.concat_arrays(done)
-
-    frequency = np.zeros(len(known.seeds), np.int64)
-    for r in texts.select(F.explode(seeds_in("text")).alias("seed")).groupBy("seed").count().collect():
-        frequency[r.seed] = r["count"]
-    rare = known.rare(frequency)
-    narrow = rare.coarse()
-
     @text_udf("array<struct<item:int,score:double>>")
     def matched(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], HITS), *(match_slice(rare, narrow, part) for part in slices(column))])
+        return pa.concat_arrays([pa.array([], HITS), *(match_slice(known, coarse, part) for part in slices(column))])
 
     hits = texts.select("doc_id", F.explode(matched("text")).alias("hit")).select("doc_id", "hit.item", "hit.score")
     names = texts.sparkSession.createDataFrame([(n, i) for n, (i, _) in enumerate(listed)], "item int, item_id long")
