@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_baseline.llm.samples import remainder, stored
 from sales_baseline.llm.text import text_udf
 from sales_baseline.plans.storage import output_root
 
@@ -111,11 +112,22 @@ def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Load all documents into a new ledger as one batch and return its totals."""
+    """Load all documents into a new ledger the way a corpus changes, and return its totals.
+
+    Three quarters of the documents enter with an estimate of four characters a
+    token. The exact counts revise those and add the rest. An eighth of the
+    documents is then withdrawn and restored, and the exact counts arrive twice.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     docs = spark.read.parquet(f"{root}/documents.parquet")
     ledger = f"{output_root(spark)}/token_counts/{uuid.uuid4().hex}"
-    states = docs.select("doc_id", "source", "lang", F.lit(RANKS_FILE.split(".")[0]).alias("tokenizer"),
-                         count_tokens(F.col("text"), path).alias("tokens"))
-    apply_changes(spark, ledger, "first load", states)
+    counts = stored(docs.select(
+        "doc_id", "source", "lang", F.lit(RANKS_FILE.split(".")[0]).alias("tokenizer"), count_tokens(F.col("text"), path).alias("tokens"),
+        F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 4).alias("estimate"), remainder("doc_id", 8).alias("part")))
+    exact, moved = counts.drop("estimate", "part"), counts.where("part = 0").drop("estimate", "part")
+    apply_changes(spark, ledger, "estimates", counts.where("part < 6").withColumn("tokens", F.col("estimate")).drop("estimate", "part"))
+    apply_changes(spark, ledger, "counts", exact)
+    apply_changes(spark, ledger, "withdrawn", moved.withColumn("tokens", F.lit(None).cast("long")))
+    apply_changes(spark, ledger, "restored", moved)
+    apply_changes(spark, ledger, "counts", exact)
     return token_totals(spark, ledger)
