@@ -38,7 +38,7 @@ from sales_baseline.llm.token_counts import SPLIT_PATTERN
 
 BYTES_FILE = "byte_bpe_50k.json"
 #: Text that is aligned at once. Memory grows with it, or with the longest text.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 #: A pair of ids is one number: the first id, shifted by so many bits, and the second.
 ID_BITS = 32
 
@@ -226,9 +226,21 @@ def cut(column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 BLOCK = pa.schema([
     ("block", pa.string()), ("doc_id", pa.list_(pa.int64())), *((n, pa.list_(pa.int64())) for n in ("n_a", "n_b", "n_groups", "n_links")),
-    ("groups_sha256", pa.list_(pa.string())), ("chunks", pa.list_(pa.int32())), ("chunk_starts", pa.list_(pa.int32())),
-    ("links", pa.list_(pa.int32())), ("link_pairs", pa.list_(pa.int32())), ("link_starts", pa.list_(pa.int32())),
-    ("pairs", pa.list_(pa.int64())), ("documents", pa.list_(pa.int32()))])
+    ("groups_sha256", pa.list_(pa.string())), ("links", pa.binary()), ("pairs", pa.list_(pa.int64())), ("documents", pa.list_(pa.int32()))])
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of small numbers as one compressed value."""
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x.astype(np.int32))) for x in arrays]
+    batch, sink = pa.RecordBatch.from_arrays(lists, [str(i) for i in range(len(lists))]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: bytes) -> list[np.ndarray]:
+    batch = pa.ipc.open_stream(value).read_next_batch()
+    return [column.values.to_numpy() for column in batch.columns]
 
 
 def align_slice(known: Encoders, ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -245,10 +257,10 @@ def align_slice(known: Encoders, ids: pa.Array, texts: pa.Array) -> pa.RecordBat
     digests = [hashlib.sha256("".join([found.printed[c] for c in chunk[a:b].tolist()])[:-1].encode()).hexdigest() if b > a else ""
                for a, b in zip(starts[:-1], starts[1:], strict=True)]
     documents = np.bincount(holds.columns, minlength=len(found.pairs))
-    values = [uuid.uuid4().hex, ids, *totals, digests, chunk, starts, found.links.values, found.links.columns, found.links.starts,
-              found.pairs, documents]
-    return pa.RecordBatch.from_pylist([], BLOCK) if not len(texts) else pa.RecordBatch.from_arrays([
-        pa.array([value], kind.type) if kind.type == pa.string() else pa.ListArray.from_arrays(
+    links = packed(chunk, starts, found.links.values, found.links.columns, found.links.starts)
+    values = [uuid.uuid4().hex, ids, *totals, digests, links, found.pairs, documents]
+    return pa.RecordBatch.from_arrays([
+        pa.array([value], kind.type) if kind.type in (pa.string(), pa.binary()) else pa.ListArray.from_arrays(
             pa.array([0, len(value)], pa.int32()), (value if isinstance(value, pa.Array) else pa.array(value)).cast(kind.type.value_type))
         for value, kind in zip(values, BLOCK, strict=True)], schema=BLOCK)
 
@@ -263,7 +275,7 @@ def aligned_blocks(docs: DataFrame, files: Tokenizers, slice_bytes: int = SLICE_
                 yield align_slice(known, batch.column(0).slice(at, len(part)), part)
                 at += len(part)
 
-    kinds = {pa.string(): "string", pa.int64(): "long", pa.int32(): "int"}
+    kinds = {pa.string(): "string", pa.binary(): "binary", pa.int64(): "long", pa.int32(): "int"}
     schema = ", ".join(f"{f.name} {kinds[f.type]}" if f.type in kinds else f"{f.name} array<{kinds[f.type.value_type]}>" for f in BLOCK)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, schema)
 
@@ -279,13 +291,14 @@ def pair_documents(blocks: DataFrame) -> DataFrame:
 def link_totals(*columns: str) -> Column:
     """For each document of a block how many of its links are best ones, and the sum of the links' counts.
 
-    Takes a block's chunks and links, and the places, counts and best marks of its pairs.
+    Takes a block's links, and the places, counts and best marks of its pairs.
     """
     @text_udf("array<struct<count_sum:long,n_best:long>>")
     def totals(*lists: pa.Array) -> pa.Array:
         found = []
-        for block in zip(*lists, strict=True):
-            chunk, starts, many, pair, ends, place, *known = (x.values.to_numpy(zero_copy_only=False) for x in block)
+        for links, *given in zip(*lists, strict=True):
+            chunk, starts, many, pair, ends = unpacked(links.as_buffer())
+            place, *known = (x.values.to_numpy(zero_copy_only=False) for x in given)
             sums = []
             for value in known:
                 by_pair = np.zeros(len(place), np.int64)
@@ -319,7 +332,7 @@ def align_documents(docs: DataFrame, merges_path: str | None = None, model_path:
         F.collect_list(F.struct("place", "count", F.col("best").cast("long").alias("best"))).alias("known"))
     none = F.array().cast("array<struct<place:int,count:long,best:long>>")
     whole = blocks.join(known, "block", "left").withColumn("known", F.coalesce("known", none))
-    totals = link_totals("chunks", "chunk_starts", "links", "link_pairs", "link_starts", "known.place", "known.count", "known.best")
+    totals = link_totals("links", "known.place", "known.count", "known.best")
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     each = whole.select(F.explode(F.arrays_zip(*columns, totals.alias("totals"))).alias("x"))
     return each.select(*[f"x.{c}" for c in columns[:-1]], "x.totals.n_best", "x.totals.count_sum", "x.groups_sha256")
