@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sales_baseline.llm.near_duplicates import components
 from sales_baseline.llm.samples import stored
-from sales_baseline.llm.text import in_slices, mix, shingle_sets, text_udf
+from sales_baseline.llm.text import in_slices, mix, shingle_sets, slices, text_udf
 
 WORDS = 2
 #: Least similarity in hundredths.
@@ -30,7 +30,6 @@ HASHES = BANDS * BAND_HASHES
 #: Hashes compared at a time, and the posterior chance below which a pair is dropped.
 BATCH, MISS = 64, 1e-6
 SIGNATURE = pa.struct([("n", pa.int64()), ("code", pa.int64()), ("marks", pa.binary()), ("bands", pa.list_(pa.int64()))])
-SET = pa.struct([("code", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
 _RANDOM = np.random.default_rng(20250301).integers(0, 2**32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
 _FLIP, _FACTOR = _RANDOM[0], _RANDOM[1] | np.uint32(1)
@@ -107,17 +106,19 @@ def may_link(one: Column, two: Column) -> Column:
     return compared(one, two)
 
 
-def shingle_set(text: Column) -> Column:
-    def work(part: pa.Array) -> pa.Array:
-        grams, offsets = shingle_sets(part, WORDS)
-        lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(grams.view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(set_codes(grams, offsets)), lists], fields=list(SET))
+def shingle_set(text: Column, code: Column) -> Column:
+    """The shingles of a text if they have this set code, else null."""
+    @text_udf("array<long>")
+    def read(texts: pa.Array, codes: pa.Array) -> pa.Array:
+        found, at = [pa.array([], pa.list_(pa.int64()))], 0
+        for part in slices(texts):
+            grams, offsets = shingle_sets(part, WORDS)
+            other = set_codes(grams, offsets) != codes.slice(at, len(part)).to_numpy()
+            found.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(grams.view(np.int64)), mask=pa.array(other)))
+            at += len(part)
+        return pa.concat_arrays(found)
 
-    @text_udf("struct<code:long,shingles:array<long>>")
-    def read(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, work, SET)
-
-    return read(text)
+    return read(text, code)
 
 
 def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     near = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= LEAST * F.greatest("n_a", "n_b"))
     likely = stored(near.where(may_link(F.col("marks_a"), F.col("marks_b"))).select("a", "b"))
     asked = likely.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(nodes.select("code", "id"), "code")
-    read = texts.join(asked.select(F.col("id").alias("doc_id"), F.col("code").alias("asked")), "doc_id").select("asked", shingle_set(F.col("text")).alias("s"))
-    sets = stored(read.where("asked = s.code").select("s.*").dropDuplicates(["code"]))
+    read = texts.join(asked.withColumnRenamed("id", "doc_id"), "doc_id").select("code", shingle_set(F.col("text"), F.col("code")).alias("shingles"))
+    sets = stored(read.where("shingles is not null").dropDuplicates(["code"]))
     one, two = (sets.select(F.col("code").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
     return likely.join(one, "a").join(two, "b").where(100 * shared >= LEAST * (total - shared)).select("a", "b")
