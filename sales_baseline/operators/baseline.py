@@ -109,36 +109,32 @@ def missing_direct_accounts(direct: DataFrame, baseline: DataFrame,
     return candidates.join(seen, [*P, "fn_code"], "left_anti")
 
 
-def _patch(sales: DataFrame, party: str, customers: DataFrame, missing: DataFrame,
-           products: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
-    buyers = customers.select(F.col("cust_key").alias(party), "fn_code").join(missing.select(*P, "fn_code"), "fn_code")
-    rows = sales.join(buyers, [*P, party]).join(products.select("prod_key", "category_key", "category"), "prod_key")
+def _patch(direct_sales: DataFrame, missing: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
+    rows = direct_sales.join(missing.select(*P, "fn_code"), [*P, "fn_code"])
     return rows.groupBy(*P, *KPI_KEYS).agg(
         F.lit(CORE_DIVISION).alias("z_e"), *[c.alias(n) for n, c in measures.items()]
     )
 
 
-def core_ship_patch(ship_sales: DataFrame, customers: DataFrame, missing: DataFrame,
-                    core_products: DataFrame) -> DataFrame:
+def core_ship_patch(direct_sales: DataFrame, missing: DataFrame) -> DataFrame:
     """Shipments received directly by customers of missing direct accounts.
 
-    The receiver (whkey) is the customer; its account code must be missing, and
-    group and flags are not rechecked. A code with n names counts n times.
+    ``direct_sales`` are sums of core shipments by the receiver's account; group
+    and flags of the receiver are not rechecked. A code with n names counts n times.
     """
     z = money_zero()
     gross = money(F.sum("gross"))
-    return _patch(ship_sales, "whkey", customers, missing, core_products, {
+    return _patch(direct_sales, missing, {
         "ships_in_giv": gross, "ship_giv": gross, "move_giv": z, "move_niv": z,
         "garp": z, "outbound": z,
     })
 
 
-def core_move_patch(move_sales: DataFrame, customers: DataFrame, missing: DataFrame,
-                    core_products: DataFrame) -> DataFrame:
+def core_move_patch(direct_sales: DataFrame, missing: DataFrame) -> DataFrame:
     """Indirect sales bought by customers of missing direct accounts (customer by cust_key)."""
     z = money_zero()
     gross = money(F.sum("gross"))
-    return _patch(move_sales, "cust_key", customers, missing, core_products, {
+    return _patch(direct_sales, missing, {
         "ships_in_giv": gross, "ship_giv": z, "move_giv": gross, "move_niv": money(F.sum("net")),
         "garp": z, "outbound": z,
     })

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from sales_baseline.config import MEASURES, REPORT_COLUMNS, REPORT_SORT
 from sales_baseline.functions import as_double, channel_of
 from sales_baseline.operators import baseline as core
-from sales_baseline.operators.dimensions import latest_account_name, scoped_products
+from sales_baseline.operators.dimensions import latest_account_name
 from sales_baseline.operators.period import PERIOD_KEYS, Period, resolve_period, validate_half
-from sales_baseline.operators.rollup import PeriodSales, aligned_quarter_measures
+from sales_baseline.operators.rollup import KEY, PeriodSales, aligned_quarter_measures, fact_measures
 from sales_baseline.operators.scenarios import (
+    DIRECT_SALE,
     ELECTRO_SCENARIOS,
+    EVERY_SALE,
     GROOMING_SCENARIOS,
     Dimensions,
+    routed_sales,
     scenario_account_org,
     scenario_measures,
     scenario_rows,
@@ -31,6 +34,7 @@ from sales_baseline.operators.scenarios import (
 from sales_baseline.sources.tables import Tables
 
 P = list(PERIOD_KEYS)
+DIVISIONS = ("core", "grooming", "electro")
 
 
 def with_org(rows: DataFrame, account_org: DataFrame, orgs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,13 +50,16 @@ def sort_report(df: DataFrame) -> DataFrame:
 class Baseline:
     """All stages of the baseline reports for the fiscal halves of ``period``.
 
-    ``materialize`` checkpoints the small stages that the full reports read twice.
+    ``divisions`` names those whose stages will be asked for: each fact is read
+    once for all of them. ``materialize`` checkpoints the small stages that the
+    full reports read more than once; without it, a stage reads what it needs.
     """
 
-    def __init__(self, tables: Tables, period: Period, materialize: bool = True):
+    def __init__(self, tables: Tables, period: Period, materialize: bool = True, divisions: Sequence[str] = DIVISIONS):
         self.tables = tables
         self.period = period
         self.materialize = materialize
+        self.divisions = tuple(divisions)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """A stage summed from the facts and read twice: checkpointed in full builds.
@@ -65,10 +72,10 @@ class Baseline:
 
     @classmethod
     def for_halves(cls, tables: Tables, halves: Sequence[tuple[str, str]],
-                   materialize: bool = True) -> Baseline:
+                   materialize: bool = True, divisions: Sequence[str] = DIVISIONS) -> Baseline:
         for _, half in halves:
             validate_half(half)
-        return cls(tables, resolve_period(tables.fiscal_calendar, halves), materialize)
+        return cls(tables, resolve_period(tables.fiscal_calendar, halves), materialize, divisions)
 
     # shared inputs --------------------------------------------------------
     @cached_property
@@ -79,6 +86,18 @@ class Baseline:
     def dims(self) -> Dimensions:
         return Dimensions(self.tables)
 
+    @cached_property
+    def routed(self) -> dict[str, DataFrame]:
+        """Sums of shipments and indirect sales for every rule of ``divisions``, from one pass over each."""
+        scenarios = [s for s in GROOMING_SCENARIOS + ELECTRO_SCENARIOS if s.scope in self.divisions]
+        return {fact: self._shared(routed_sales(self.sales, self.dims, fact, scenarios, "core" in self.divisions))
+                for fact in ("ship", "move")}
+
+    @cached_property
+    def side(self) -> DataFrame:
+        """garp and outbound per mapping key, category and quarter, from one pass over each."""
+        return self._shared(self.sales.side)
+
     @cached_property
     def orgs(self) -> DataFrame:
         return self.dims.orgs
@@ -86,7 +105,14 @@ class Baseline:
     # core division --------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:
-        return aligned_quarter_measures(self.sales)
+        if not self.materialize:
+            return aligned_quarter_measures(fact_measures(self.sales))
+        keys = (*P, KEY, "quarter")
+        ship, move = (self.routed[fact].where(F.col("rule") == EVERY_SALE) for fact in ("ship", "move"))
+        return aligned_quarter_measures([
+            ship.select(*keys, F.col("gross").alias("ship_giv")),
+            move.select(*keys, F.col("gross").alias("move_giv"), F.col("net").alias("move_niv")),
+            self.side.select(*keys, "garp", "outbound")])
 
     @cached_property
     def mapped(self) -> DataFrame:
@@ -108,19 +134,13 @@ class Baseline:
     def missing(self) -> DataFrame:
         return core.missing_direct_accounts(self.direct, self.core_kpis, self.period.halves)
 
-    @cached_property
-    def core_products(self) -> DataFrame:
-        return scoped_products(self.tables.product_dim, self.tables.category_dim, "core")
-
     @cached_property
     def ship_patch(self) -> DataFrame:
-        return core.core_ship_patch(self.sales.ship, self.dims.customers, self.missing,
-                                    self.core_products)
+        return core.core_ship_patch(self.routed["ship"].where(F.col("rule") == DIRECT_SALE), self.missing)
 
     @cached_property
     def move_patch(self) -> DataFrame:
-        return core.core_move_patch(self.sales.move, self.dims.customers, self.missing,
-                                    self.core_products)
+        return core.core_move_patch(self.routed["move"].where(F.col("rule") == DIRECT_SALE), self.missing)
 
     @cached_property
     def core_patched(self) -> DataFrame:
@@ -153,11 +173,11 @@ class Baseline:
     # grooming division ----------------------------------------------------
     @cached_property
     def grooming_rows(self) -> DataFrame:
-        return self._shared(scenario_rows(self.sales, self.dims, GROOMING_SCENARIOS))
+        return scenario_rows(self.routed, GROOMING_SCENARIOS)
 
     @cached_property
     def grooming_measures(self) -> DataFrame:
-        return scenario_measures(self.grooming_rows, self.sales.side)
+        return scenario_measures(self.grooming_rows, self.side)
 
     @cached_property
     def grooming_org(self) -> DataFrame:
@@ -172,11 +192,11 @@ class Baseline:
     # electro division -----------------------------------------------------
     @cached_property
     def electro_rows(self) -> DataFrame:
-        return self._shared(scenario_rows(self.sales, self.dims, ELECTRO_SCENARIOS))
+        return scenario_rows(self.routed, ELECTRO_SCENARIOS)
 
     @cached_property
     def electro_measures(self) -> DataFrame:
-        return scenario_measures(self.electro_rows, self.sales.side)
+        return scenario_measures(self.electro_rows, self.side)
 
     @cached_property
     def electro_org(self) -> DataFrame:

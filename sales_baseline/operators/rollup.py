@@ -7,7 +7,8 @@ aggregation, so no reducer sees more than one row per group and task.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,20 +92,25 @@ class PeriodSales:
             _sum("garp").alias("garp"), _sum("outbound").alias("outbound"))
 
 
-def aligned_quarter_measures(sales: PeriodSales) -> DataFrame:
+def fact_measures(sales: PeriodSales) -> tuple[DataFrame, ...]:
+    """The measures of each fact's single lines, by period, mapping key and quarter."""
+    keys = (*P, KEY, "quarter")
+    return (sales.ship.select(*keys, F.col("gross").alias("ship_giv")),
+            sales.move.select(*keys, F.col("gross").alias("move_giv"), F.col("net").alias("move_niv")),
+            sales.garp.select(*keys, "garp"), sales.outbound.select(*keys, "outbound"))
+
+
+def aligned_quarter_measures(parts: Sequence[DataFrame]) -> DataFrame:
     """Five measures side by side per period, mapping key and quarter seen in any fact.
 
-    All facts go through one aggregate, whose map-side part collapses a hot key
-    before the shuffle. A missing or all-NULL measure is 0. The NULL mapping key
-    keeps one row per quarter with every measure 0: it never matches a mapping,
-    and its amounts are not attributed to anyone.
+    ``parts`` are single lines or sums of the facts. All go through one aggregate,
+    whose map-side part collapses a hot key before the shuffle. A missing or
+    all-NULL measure is 0. The NULL mapping key keeps one row per quarter with
+    every measure 0: it never matches a mapping, and its amounts are not
+    attributed to anyone.
     """
-    keys = (*P, KEY, "quarter")
-    stacked = sales.ship.select(*keys, F.col("gross").alias("ship_giv"))
-    for part in (sales.move.select(*keys, F.col("gross").alias("move_giv"), F.col("net").alias("move_niv")),
-                 sales.garp.select(*keys, "garp"), sales.outbound.select(*keys, "outbound")):
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    stacked = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
     z = money_zero()
-    return stacked.groupBy(*keys).agg(*[
+    return stacked.groupBy(*P, KEY, "quarter").agg(*[
         F.when(F.col(KEY).isNull(), z).otherwise(F.coalesce(_sum(n), z)).alias(n)
         for n in ("ship_giv", "move_giv", "move_niv", "garp", "outbound")])

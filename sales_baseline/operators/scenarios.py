@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from sales_baseline.config import (
     WHOLESALE_CHANNEL,
 )
 from sales_baseline.functions import latest_per_key, money, money_zero
+from sales_baseline.operators.baseline import direct_accounts
 from sales_baseline.operators.dimensions import (
     conformed_customers,
     conformed_sites,
@@ -41,6 +44,7 @@ from sales_baseline.operators.dimensions import (
     latest_org,
     mapping_columns,
     mapping_version_order,
+    product_categories,
     scoped_products,
 )
 from sales_baseline.operators.period import PERIOD_KEYS
@@ -49,7 +53,6 @@ from sales_baseline.sources.tables import Tables
 
 P = list(PERIOD_KEYS)
 ROW_KEYS = (KEY, "category_key", "category", "quarter", "fn_code")
-ROW_COLUMNS = (*ROW_KEYS[:4], "fn_code", "fn_name", "dc_ws", "z_e", "ship_giv", "move_giv", "move_niv")
 
 
 @dataclass(frozen=True)
@@ -174,129 +177,107 @@ class Dimensions:
         return full if names is None else full.where(F.col("category").isin(list(names)))
 
 
-def attribute(sales: PeriodSales, dims: Dimensions, s: Scenario) -> DataFrame:
-    """Scenario rows: fy, half, mapping key, category, quarter, credited account, measures.
-
-    One row per (mapping key, category_key, quarter, credited fn_code); fn_name
-    is the greatest account name of the group. Ship scenarios fill ship_giv,
-    move scenarios move_giv and move_niv; the others are 0.
-    """
-    return attribute_together(sales, dims, [s]).drop("scenario")
-
-
-def join_signature(s: Scenario) -> tuple:
-    """Scenarios with equal signatures run through the same chain of inner joins."""
-    return (s.fact, s.scope, s.customer_via, s.warehouse is not None)
+#: Rules besides the scenarios: every sale by mapping key, and core products sold to direct accounts.
+EVERY_SALE, DIRECT_SALE = "core", "patch"
+_ENTRY = {"scope": "string", "category_key": "bigint", "category": "string", "overlap_code": "string"}
 
 
-def attribute_together(sales: PeriodSales, dims: Dimensions, scenarios: Sequence[Scenario]) -> DataFrame:
-    """Rows of several scenarios that share one join signature, in a single pass.
+def look_up(rows: DataFrame, table: DataFrame, key: str, concerned: Column, how: str) -> DataFrame:
+    """Join ``table`` on ``key`` to the ``concerned`` rows; the others pass once and unchanged.
 
-    The sales join the union of the scenarios' products, customers and
-    warehouses once (inner joins, as each scenario alone would); every joined
-    row is then emitted once per scenario whose own conditions it meets. The
-    result equals the scenarios run one by one and stacked, with ``scenario``
-    naming the source.
+    Those look up a hash that no table row answers to, so they stay spread over
+    all tasks. ``how`` says whether they exist at all ('left') or not ('inner').
+    Concerned rows without a match drop out.
     """
-    first = scenarios[0]
-    assert all(join_signature(s) == join_signature(first) for s in scenarios)
-    rows = sales.ship if first.fact == "ship" else sales.move
-    names = sorted({c for s in scenarios for c in s.categories})
-    rows = rows.join(dims.products(first.scope, names), "prod_key")
+    found = table.withColumn("_found", F.lit(True)).withColumn("_concerned", F.lit(True))
+    spread = F.xxhash64(KEY, "prod_key", "ship_to_site_key", "gross")
+    rows = rows.withColumn("_concerned", F.coalesce(concerned, F.lit(False)))
+    rows = rows.withColumn(key, F.when(F.col("_concerned"), F.col(key)).otherwise(spread))
+    joined = rows.join(found, [key, "_concerned"], how)
+    return joined.where(F.col("_found") | ~F.col("_concerned")).drop("_found", "_concerned")
+
+
+def routed_sales(sales: PeriodSales, dims: Dimensions, fact: str, scenarios: Sequence[Scenario], core: bool = False) -> DataFrame:
+    """What each rule credits from one fact, which is read once for all rules.
+
+    fy, half, ``rule``, mapping key, category_key, category, quarter, fn_code, the
+    greatest fn_name, and the sums ``gross`` and ``net``. A sale goes to every
+    scenario whose conditions it meets, once per matching product and party row,
+    and is credited to that scenario's customer or warehouse. With ``core``, rule
+    'core' takes every sale once, by mapping key and quarter alone, and rule
+    'patch' takes core products sold to customers of direct accounts, by account,
+    category and quarter.
+    """
+    mine = [s for s in scenarios if s.fact == fact]
+    how, buyer = ("left" if core else "inner"), ("whkey" if fact == "ship" else "cust_key")
+    via = {s.scope: s.customer_via for s in mine} | ({"core": buyer} if core else {})
+    products = product_categories(dims.tables.product_dim, dims.tables.category_dim).where(F.col("scope").isin(sorted(via)))
+    products = products.groupBy("prod_key").agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
+    entries = F.col("entries")
+    if core:
+        once = F.struct(*[F.lit("all" if n == "scope" else None).cast(t).alias(n) for n, t in _ENTRY.items()])
+        entries = F.concat(F.array(once), F.coalesce(entries, F.array().cast(f"array<struct<{','.join(map(':'.join, _ENTRY.items()))}>>")))
+    lines = sales.ship.withColumn("net", money_zero()) if fact == "ship" else sales.move
+    rows = lines.join(products, "prod_key", how).withColumn("entry", F.explode(entries)).select("*", "entry.*").drop("entry", "entries")
+    rows = rows.withColumn("_customer", F.col(buyer))
+    if by_site := [scope for scope, key in via.items() if key == "site"]:
+        concerned = F.col("scope").isin(by_site)
+        sites = dims.sites.select(F.col("site_key").alias("_site"), F.col("owner_key").alias("_owner"))
+        rows = look_up(rows.withColumn("_site", F.col("ship_to_site_key")), sites, "_site", concerned, how)
+        rows = rows.withColumn("_customer", F.when(concerned, F.col("_owner")).otherwise(F.col("_customer")))
 
     c = dims.customers
-    cust_flags = {s.code: customer_test(s, c["parent_group"], c[s.customer_flag], c["fn_code"])
-                  for s in scenarios}
-    any_customer = None
-    for cond in cust_flags.values():
-        any_customer = cond if any_customer is None else any_customer | cond
-    customers = c.where(any_customer).select(
-        F.col("cust_key").alias("_customer"),
-        F.col("fn_code").alias("customer_code"),
-        F.col("fn_name").alias("customer_name"),
-        *[F.coalesce(cond, F.lit(False)).alias(f"_cust_{code}") for code, cond in cust_flags.items()],
-    )
-    if first.customer_via == "site":
-        sites = dims.sites.select(
-            F.col("site_key").alias("ship_to_site_key"), F.col("owner_key").alias("_customer")
-        )
-        rows = rows.join(sites, "ship_to_site_key")
-    else:
-        rows = rows.withColumn("_customer", F.col(first.customer_via))
-    rows = rows.join(customers, "_customer")
-
-    if first.warehouse is not None:
+    tests = {s.code: F.coalesce(customer_test(s, c["parent_group"], c[s.customer_flag], c["fn_code"]), F.lit(False)) for s in mine}
+    customers = c.select(F.col("cust_key").alias("_customer"), F.col("fn_code").alias("customer_code"), F.col("fn_name").alias("customer_name"),
+                         *[test.alias(f"_cust_{code}") for code, test in tests.items()])
+    if core:
+        direct = direct_accounts(c).select(F.col("fn_code").alias("customer_code"), F.lit(True).alias("_direct")).distinct()
+        customers = customers.join(direct, "customer_code", "left").withColumn("_direct", F.coalesce("_direct", F.lit(False)))
+    passed = [F.col(name) for name in customers.columns if name.startswith(("_cust_", "_direct"))]
+    rows = look_up(rows, customers.where(reduce(or_, passed)), "_customer", F.col("scope") != "all", how)
+
+    rules = [F.when((F.col("scope") == s.scope) & F.col("category").isin(list(s.categories)) & overlap_test(s, F.col("overlap_code"))
+                    & F.col(f"_cust_{s.code}"), F.lit(s.code)) for s in mine]
+    if core:
+        rules += [F.when(F.col("scope") == "all", F.lit(EVERY_SALE)), F.when((F.col("scope") == "core") & F.col("_direct"), F.lit(DIRECT_SALE))]
+    rows = rows.withColumn("rule", F.explode(F.array_compact(F.array(*rules))))
+
+    code, name = F.col("customer_code"), F.col("customer_name")
+    if consulting := [s for s in mine if s.warehouse is not None]:
         w = dims.warehouses
-        wh_flags = {s.code: warehouse_test(s, w["wh_group"], w["grooming_flag"], w["fn_code"])
-                    for s in scenarios}
-        any_wh = None
-        for cond in wh_flags.values():
-            any_wh = cond if any_wh is None else any_wh | cond
-        warehouses = w.where(any_wh).select(
-            "whkey",
-            F.col("fn_code").alias("warehouse_code"),
-            F.col("fn_name").alias("warehouse_name"),
-            *[F.coalesce(cond, F.lit(False)).alias(f"_wh_{code}") for code, cond in wh_flags.items()],
-        )
-        rows = rows.join(warehouses, "whkey")
-
-    labels = []
-    for s in scenarios:
-        cond = F.col("category").isin(list(s.categories)) & overlap_test(s, F.col("overlap_code"))
-        cond = cond & F.col(f"_cust_{s.code}")
-        if s.warehouse is not None:
-            cond = cond & F.col(f"_wh_{s.code}")
-        labels.append(F.when(cond, F.lit(s.code)))
-    rows = rows.withColumn("scenario", F.explode(F.array(*labels))).where(F.col("scenario").isNotNull())
-
-    by_code = {s.code: s for s in scenarios}
-
-    def pick(field) -> F.Column:
-        out = None
-        for code, s in by_code.items():
-            value = field(s)
-            out = F.when(F.col("scenario") == code, value) if out is None else out.when(
-                F.col("scenario") == code, value)
-        return out
-
-    def who(s: Scenario) -> str:
-        return "customer" if s.credit == "customer" else "warehouse"
-
-    rows = rows.select(
-        "*",
-        pick(lambda s: F.col(f"{who(s)}_code")).alias("fn_code"),
-        pick(lambda s: F.col(f"{who(s)}_name")).alias("fn_name"),
-    )
-    z = money_zero()
-    if first.fact == "ship":
-        measures = [money(F.sum("gross")).alias("ship_giv"), z.alias("move_giv"), z.alias("move_niv")]
-    else:
-        measures = [z.alias("ship_giv"), money(F.sum("gross")).alias("move_giv"),
-                    money(F.sum("net")).alias("move_niv")]
-    out = rows.groupBy(*P, "scenario", *ROW_KEYS).agg(F.max("fn_name").alias("fn_name"), *measures)
-    out = out.where(~F.col("scenario").isin([s.code for s in scenarios if s.require_account])
-                    | F.col("fn_code").isNotNull())
-    return out.select(
-        *P, "scenario", *ROW_KEYS[:4], "fn_code", "fn_name",
-        pick(lambda s: F.lit(s.channel)).alias("dc_ws"),
-        pick(lambda s: F.lit(s.division)).alias("z_e"),
-        "ship_giv", "move_giv", "move_niv",
-    )
-
-
-def scenario_rows(sales: PeriodSales, dims: Dimensions, scenarios: Sequence[Scenario]) -> DataFrame:
+        passes = F.array_compact(F.array(*[F.when(warehouse_test(s, w["wh_group"], w["grooming_flag"], w["fn_code"]), F.lit(s.code)) for s in consulting]))
+        warehouses = w.select("whkey", F.col("fn_code").alias("warehouse_code"), F.col("fn_name").alias("warehouse_name"), passes.alias("_passes"))
+        concerned = F.col("rule").isin([s.code for s in consulting])
+        rows = look_up(rows, warehouses, "whkey", concerned, "left").where(~concerned | F.array_contains("_passes", F.col("rule")))
+        credited = F.col("rule").isin([s.code for s in consulting if s.credit == "warehouse"])
+        code, name = F.when(credited, F.col("warehouse_code")).otherwise(code), F.when(credited, F.col("warehouse_name")).otherwise(name)
+    key = F.when(F.col("rule") != DIRECT_SALE, F.col(KEY))
+    return rows.groupBy(*P, "rule", key.alias(KEY), "category_key", "category", "quarter", code.alias("fn_code")).agg(
+        F.max(name).alias("fn_name"), money(F.sum("gross")).alias("gross"), money(F.sum("net")).alias("net"))
+
+
+def scenario_rows(routed: dict[str, DataFrame], scenarios: Sequence[Scenario]) -> DataFrame:
     """All rows of ``scenarios`` stacked without merging, labelled by scenario code.
 
-    Scenarios with the same join signature are computed together in one pass.
+    ``routed`` holds the routed sales of each fact. One row per (mapping key,
+    category_key, quarter, credited fn_code). Ship scenarios fill ship_giv, move
+    scenarios move_giv and move_niv; the others are 0.
     """
-    groups: dict[tuple, list[Scenario]] = {}
+    z, parts = money_zero(), []
     for s in scenarios:
-        groups.setdefault(join_signature(s), []).append(s)
-    parts = [attribute_together(sales, dims, group) for group in groups.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*P, "scenario", *ROW_COLUMNS)
+        rows = routed[s.fact].where(F.col("rule") == s.code)
+        if s.require_account:
+            rows = rows.where(F.col("fn_code").isNotNull())
+        ship = s.fact == "ship"
+        parts.append(rows.select(
+            *P, F.col("rule").alias("scenario"), *ROW_KEYS[:4], "fn_code", "fn_name", F.lit(s.channel).alias("dc_ws"), F.lit(s.division).alias("z_e"),
+            (F.col("gross") if ship else z).alias("ship_giv"), (z if ship else F.col("gross")).alias("move_giv"), (z if ship else F.col("net")).alias("move_niv")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def attribute(sales: PeriodSales, dims: Dimensions, s: Scenario) -> DataFrame:
+    """Rows of one scenario: fy, half, mapping key, category, quarter, credited account, measures."""
+    return scenario_rows({s.fact: routed_sales(sales, dims, s.fact, [s])}, [s]).drop("scenario")
 
 
 def scenario_measures(rows: DataFrame, side: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_baseline.config import DEFAULT_FY, DEFAULT_HALF, MEASURES
 from sales_baseline.functions import as_double, exact_sum
-from sales_baseline.operators import analytics, quality
+from sales_baseline.operators import accounts, analytics, quality
 from sales_baseline.operators import baseline as core_ops
 from sales_baseline.operators import dimensions as dim
 from sales_baseline.operators.period import (
@@ -21,7 +21,7 @@ from sales_baseline.operators.period import (
     single_half,
     validate_half,
 )
-from sales_baseline.operators.reports import Baseline, single_report, sort_report
+from sales_baseline.operators.reports import DIVISIONS, Baseline, single_report, sort_report
 from sales_baseline.operators.rollup import KEY, quarter_category_rollup, quarter_rollup
 from sales_baseline.operators.scenarios import (
     ELECTRO_SCENARIOS,
@@ -40,13 +40,15 @@ from sales_baseline.sources.tables import (
 
 SCENARIO_COLUMNS = (KEY, "category_key", "category", "quarter", "fn_code", "fn_name", "dc_ws",
                     "z_e", "ship_giv", "move_giv", "move_niv")
+#: Divisions of the combined report.
+COMBINED = ("core", "grooming")
 KPI_COLUMNS = ("fn_code", "category_key", "category", "z_e", "quarter", *MEASURES)
 SCENARIO_MEASURE_COLUMNS = ("fn_code", "fn_name", "dc_ws", "category_key", "category", "z_e",
                             "quarter", *MEASURES)
 
 
 def build(spark: SparkSession, root: str, fy: str = DEFAULT_FY, half: str = DEFAULT_HALF,
-          materialize: bool = True, inputs: tuple[str, ...] = ()) -> Baseline:
+          materialize: bool = True, inputs: tuple[str, ...] = (), divisions: tuple[str, ...] = DIVISIONS) -> Baseline:
     """The report stages of one fiscal half over the tables under ``root``.
 
     ``inputs`` are checked for their declared columns before anything is read.
@@ -54,7 +56,7 @@ def build(spark: SparkSession, root: str, fy: str = DEFAULT_FY, half: str = DEFA
     validate_half(half)
     checkpoint_dir(spark)
     tables = Tables(spark, root).require(inputs)
-    return Baseline.for_halves(tables, [(fy, half)], materialize=materialize)
+    return Baseline.for_halves(tables, [(fy, half)], materialize, divisions)
 
 
 def _period(spark: SparkSession, root: str, fy: str, half: str):
@@ -218,25 +220,25 @@ def missing_direct_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def core_ship_patch(spark: SparkSession, root: str) -> DataFrame:
     """Shipment patch for missing direct accounts."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("core",))
     return as_double(b.ship_patch.select(*KPI_COLUMNS), MEASURES)
 
 
 def core_move_patch(spark: SparkSession, root: str) -> DataFrame:
     """Indirect-sale patch for missing direct accounts."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("core",))
     return as_double(b.move_patch.select(*KPI_COLUMNS), MEASURES)
 
 
 def core_patched_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Core baseline plus both patches."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("core",))
     return as_double(b.core_patched.select(*KPI_COLUMNS), MEASURES)
 
 
 def core_report(spark: SparkSession, root: str) -> DataFrame:
     """Core part of the report with names, channel and organisation."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("core",))
     return as_double(single_report(b.core_report), MEASURES)
 
 
@@ -300,44 +302,73 @@ def _rows(b: Baseline, which: str) -> DataFrame:
 
 def grooming_scenario_rows(spark: SparkSession, root: str) -> DataFrame:
     """The five grooming scenarios stacked."""
-    return _rows(build(spark, root, materialize=True), "grooming")
+    return _rows(build(spark, root, divisions=("grooming",)), "grooming")
 
 
 def electro_scenario_rows(spark: SparkSession, root: str) -> DataFrame:
     """The four electro scenarios stacked."""
-    return _rows(build(spark, root, materialize=True), "electro")
+    return _rows(build(spark, root, divisions=("electro",)), "electro")
 
 
 def grooming_scenario_measures(spark: SparkSession, root: str) -> DataFrame:
     """Grooming rows with side measures, by account, channel, category and quarter."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("grooming",))
     return as_double(b.grooming_measures.select(*SCENARIO_MEASURE_COLUMNS), MEASURES)
 
 
 def electro_scenario_measures(spark: SparkSession, root: str) -> DataFrame:
     """Electro rows with side measures, by account, channel, category and quarter."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("electro",))
     return as_double(b.electro_measures.select(*SCENARIO_MEASURE_COLUMNS), MEASURES)
 
 
 def grooming_account_org(spark: SparkSession, root: str) -> DataFrame:
     """Organisation unit per grooming account and category."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("grooming",))
     return b.grooming_org.select("fn_code", "category_key", "org5_key")
 
 
 def electro_account_org(spark: SparkSession, root: str) -> DataFrame:
     """Organisation unit per electro account and category."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("electro",))
     return b.electro_org.select("fn_code", "category_key", "org5_key")
 
 
 def grooming_report(spark: SparkSession, root: str) -> DataFrame:
     """Grooming part of the report in the 16-column layout."""
-    b = build(spark, root, materialize=True)
+    b = build(spark, root, divisions=("grooming",))
     return as_double(single_report(b.grooming_report), MEASURES)
 
 
+def core_single_count_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Core baseline with each sale under its own category, beside the reported ships-in."""
+    b = build(spark, root, materialize=False)
+    measures = (*MEASURES, "reported_ships_in_giv")
+    return as_double(accounts.single_count_baseline(b.sales, b.dims, b.mapped).drop("fy", "half"), measures)
+
+
+def scenario_coverage_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each account's grooming-category sales that every scenario credits to it."""
+    b = build(spark, root, materialize=False)
+    rows = as_double(accounts.scenario_coverage(b.sales, b.dims, GROOMING_SCENARIOS + ELECTRO_SCENARIOS), ("credited", "total"))
+    share = F.when(F.col("total") != 0, F.col("credited") / F.col("total"))
+    return rows.select("fn_code", "category_key", "category", "scenario", "credited", "total", share.alias("share"))
+
+
+def account_source_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose account differs between the customer master and the mapping."""
+    b = build(spark, root, materialize=False)
+    return as_double(accounts.source_conflicts(b.sales, b.dims, b.tables.giv_mapping), ["gross"])
+
+
+def core_patch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which direct accounts needed the core patch in each half, newly opened accounts included."""
+    checkpoint_dir(spark)
+    tables = Tables(spark, root).with_new_accounts()
+    b = Baseline.for_halves(tables, jobs.calendar_halves(tables), divisions=("core",))
+    return as_double(accounts.patch_history(b.missing, b.ship_patch, b.move_patch), ("ships_in_giv", "ship_giv", "move_giv", "move_niv"))
+
+
 def unattributed_grooming_sales(spark: SparkSession, root: str) -> DataFrame:
     """Grooming-category sales no grooming scenario credits."""
     b = build(spark, root, materialize=True)
@@ -357,13 +388,13 @@ def unattributed_electro_sales(spark: SparkSession, root: str) -> DataFrame:
 def combined_report_frame(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
                           half: str = DEFAULT_HALF) -> DataFrame:
     """Core and grooming report of one half, sorted (not written)."""
-    return single_report(build(spark, root, fy, half, inputs=COMBINED_REPORT_INPUTS).combined_report)
+    return single_report(build(spark, root, fy, half, inputs=COMBINED_REPORT_INPUTS, divisions=COMBINED).combined_report)
 
 
 def electro_report_frame(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
                          half: str = DEFAULT_HALF) -> DataFrame:
     """Electro report of one half, sorted (not written)."""
-    return single_report(build(spark, root, fy, half, inputs=ELECTRO_REPORT_INPUTS).electro_baseline)
+    return single_report(build(spark, root, fy, half, inputs=ELECTRO_REPORT_INPUTS, divisions=("electro",)).electro_baseline)
 
 def _published(spark: SparkSession, root: str, job: str, frame: DataFrame, fy: str, half: str) -> DataFrame:
     path = jobs.job_folder(spark, job, root)
@@ -396,7 +427,7 @@ PRIOR = ("FY2324", DEFAULT_HALF)
 
 def _two_halves(spark: SparkSession, root: str) -> Baseline:
     checkpoint_dir(spark)
-    return Baseline.for_halves(Tables(spark, root), [PRIOR, CURRENT])
+    return Baseline.for_halves(Tables(spark, root), [PRIOR, CURRENT], divisions=COMBINED)
 
 
 def half_over_half_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -413,7 +444,7 @@ def account_lapse_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def org_level_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Combined baseline totals by quarter up the sales organisation."""
-    return analytics.org_level_rollup(build(spark, root).combined_report)
+    return analytics.org_level_rollup(build(spark, root, divisions=COMBINED).combined_report)
 
 
 def _both_reports(spark: SparkSession, root: str) -> tuple[Baseline, DataFrame]:
@@ -441,7 +472,7 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def target_raking(spark: SparkSession, root: str) -> DataFrame:
     """Growth targets spread over the account-by-category baseline by iterative raking."""
-    report = build(spark, root).combined_report
+    report = build(spark, root, divisions=COMBINED).combined_report
     cells = report.where(F.col("fn_code").isNotNull()).groupBy("fn_code", "category").agg(
         exact_sum("ships_in_giv").alias("x"))
     return analytics.rake_targets(cells)
@@ -568,6 +599,12 @@ def baseline_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_report_partitions(spark, path)
 
 
+def closed_half_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Reports of halves that received facts after closing, stored anew; each account as closed and as restated."""
+    path = jobs.job_folder(spark, "closed_half_restatement", root)
+    return jobs.restate_closed_halves(spark, Tables(spark, root), path)
+
+
 def target_submission_export(spark: SparkSession, root: str, fy: str = DEFAULT_FY,
                              half: str = DEFAULT_HALF) -> DataFrame:
     """Both reports of one half written as CSV for submission and read back from the files."""

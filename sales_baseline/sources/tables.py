@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 FACT_TABLES = ("ship_facts", "move_facts", "garp_facts", "outbound_facts")
 
+# Tables that newly opened accounts add rows to, each from a table named new_...
+NEW_ACCOUNT_TABLES = ("customer_dim", "giv_mapping", "ship_facts", "move_facts")
+
 # Declared columns and Spark SQL types of every input table.
 SCHEMAS: dict[str, dict[str, str]] = {
     "ship_facts": {
@@ -150,16 +153,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, like: str | None = None) -> DataFrame:
     """Read one input from ``root``: a folder of ``<name>.parquet`` files or a catalog database.
 
     ``root`` may be a path (local, HDFS, object store) or ``catalog:<database>``.
+    ``like`` names the table whose columns it has, if that is another one.
     """
     if root.startswith("catalog:"):
         df = spark.table(f"{root[len('catalog:'):]}.{name}")
     else:
         df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    return conform(df, name)
+    return conform(df, like or name)
 
 
 class Tables:
@@ -188,6 +192,13 @@ class Tables:
             return self[name]
         raise AttributeError(name)
 
+    def with_new_accounts(self) -> Tables:
+        """These tables with the rows that lately opened accounts add to them from deliveries of their own."""
+        frames = {name: self[name] for name in SCHEMAS}
+        for name in NEW_ACCOUNT_TABLES:
+            frames[name] = frames[name].unionByName(read_table(self.spark, self.root, f"new_{name}", name))
+        return Tables(self.spark, frames=frames)
+
     def require(self, names: Iterable[str]) -> Tables:
         """Resolve ``names`` now so that a missing table or column fails early.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from sales_baseline.operators.dimensions import latest_mapping
 from sales_baseline.plans import jobs, queries
 from sales_baseline.sources.tables import Tables
 from sales_baseline.streaming import jobs as stream_jobs
+from sales_baseline.streaming import tables as stream_tables
 from tests.helpers import bundle, dec, frame, rows_of, same_rows, ts
 
 
@@ -76,8 +79,8 @@ def test_stream_keeps_newest_line_even_when_it_arrives_first(spark):
     for rows in (newer, older):
         frame(spark, "ship_facts", rows).coalesce(1).write.mode("append").parquet(f"{folder}/src")
     stream = stream_jobs.fact_stream(spark, "ship_facts", f"{folder}/src")
-    stream_jobs.current_lines_stream(stream, f"{folder}/log", f"{folder}/chk")
-    out = rows_of(stream_jobs.current_lines_table(spark, f"{folder}/log").select("line_id", "gross_transact_amt"))
+    stream_jobs.current_lines_stream(stream, f"{folder}/table", f"{folder}/chk")
+    out = rows_of(stream_jobs.current_lines_table(spark, f"{folder}/table").select("line_id", "gross_transact_amt"))
     assert out == [(1, 120.0), (2, 80.0)]
 
 
@@ -90,11 +93,11 @@ def test_stream_totals_resume_after_a_stop_without_double_counting(spark):
             (4, ts(2025, 1, 6), None, 10, "7", 70, dec(1), ts(2025, 3, 1))]
     frame(spark, "ship_facts", first).coalesce(1).write.mode("append").parquet(f"{folder}/src")
     stream_jobs.daily_mapping_totals(stream_jobs.fact_stream(spark, "ship_facts", f"{folder}/src"),
-                                     f"{folder}/log", f"{folder}/chk")
+                                     f"{folder}/table", f"{folder}/chk")
     frame(spark, "ship_facts", late).coalesce(1).write.mode("append").parquet(f"{folder}/src")
     stream_jobs.daily_mapping_totals(stream_jobs.fact_stream(spark, "ship_facts", f"{folder}/src"),
-                                     f"{folder}/log", f"{folder}/chk")
-    out = rows_of(stream_jobs.current_daily_totals(spark, f"{folder}/log"))
+                                     f"{folder}/table", f"{folder}/chk")
+    out = rows_of(stream_jobs.current_daily_totals(spark, f"{folder}/table"))
     import datetime
     assert out == [(5, datetime.date(2025, 1, 5), 3, 15.0), (None, datetime.date(2025, 1, 6), 1, 1.0)]
 
@@ -140,3 +143,44 @@ def test_csv_keeps_every_text_as_it_is(spark):
     jobs.write_csv(rows.repartition(3), f"{path}/names")
     got = jobs.read_csv(spark, f"{path}/names", "n int, name string, x double")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_only_reopened_halves_are_restated(spark, tmp_path):
+    """Made-up shipments: one of the first half was loaded after its closing (2025-01-31), none of the second half."""
+    path = str(tmp_path / "reports")
+    mapping = [(5, 101, None, None, "A1", "FN A")]
+    on_time = [(1, ts(2024, 8, 1), 5, 10, "7", 70, dec(100), ts(2025, 1, 30, 23, 59, 59)), (2, ts(2025, 2, 1), 5, 10, "7", 70, dec(7), ts(2025, 2, 2))]
+    late = [(3, ts(2024, 12, 31, 23), 5, 10, "7", 70, dec(-5), ts(2025, 1, 31)), (4, ts(2024, 10, 1), 6, 10, "7", 70, dec(3), ts(2025, 3, 1))]
+    before = bundle(spark, giv_mapping=[*mapping, (6, 101, None, None, None, None)], ship_facts=on_time)
+    assert jobs.restate_closed_halves(spark, before, path).collect() == []
+    jobs.fiscal_year_refresh(spark, before, "FY2425", path)
+    untouched = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/fy=FY2425/half=2H/**/*.parquet", recursive=True)}
+    after = bundle(spark, giv_mapping=[*mapping, (6, 101, None, None, "B1", "FN B")], ship_facts=on_time + late)
+    assert [(h.fy, h.half, str(h.closing)) for h in jobs.reopened_halves(after)] == [("FY2425", "1H", "2025-01-31 00:00:00")]
+    got = rows_of(jobs.restate_closed_halves(spark, after, path))
+    assert got == [("FY2425", "1H", "core_grooming", "A1", None, "Laundry", "Q1", 100.0, 100.0),
+                   ("FY2425", "1H", "core_grooming", "A1", None, "Laundry", "Q2", 0.0, -5.0),
+                   ("FY2425", "1H", "core_grooming", "B1", None, "Laundry", "Q2", 0.0, 3.0)]
+    stored = rows_of(jobs.read_report_partitions(spark, path).select("half", "fn_code", "quarter", "ship_giv"))
+    assert stored == [("1H", "A1", "Q1", 100.0), ("1H", "A1", "Q2", -5.0), ("1H", "B1", "Q2", 3.0), ("2H", "A1", "Q3", 7.0)]
+    assert untouched and all(os.path.getmtime(f) == changed for f, changed in untouched.items())
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches_and_can_be_replayed(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def merge(batch_id, *rows):
+        stream_tables.merge_batch(path, batch_id, spark.createDataFrame(rows, "k long, n long"), F.shiftright("k", 4),
+                                  lambda found: found.groupBy("k").agg(F.sum("n").alias("n")))
+
+    def table():
+        return rows_of(stream_tables.read_buckets(spark, stream_tables.bucket_versions(spark, path).values(), "k long, n long"))
+
+    merge(0, (1, 1), (17, 1), (40, 1))
+    merge(1, (1, 5), (2, 1))
+    expected = [(1, 6), (2, 1), (17, 1), (40, 1)]
+    assert table() == expected
+    assert {name: folder[-len("batch_id=0000000001/bucket=0"):] for name, folder in stream_tables.bucket_versions(spark, path).items()} == {
+        "0": "batch_id=0000000001/bucket=0", "1": "batch_id=0000000000/bucket=1", "2": "batch_id=0000000000/bucket=2"}
+    merge(1, (1, 5), (2, 1))
+    assert table() == expected
