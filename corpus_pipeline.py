@@ -16,7 +16,6 @@ from sales_baseline.llm.contamination import find_contamination
 from sales_baseline.llm.language import UNDETERMINED, identify, train_on
 from sales_baseline.llm.near_duplicates import near_duplicates
 from sales_baseline.llm.pieces import encode_documents
-from sales_baseline.llm.samples import sized, stored
 from sales_baseline.llm.secrets import find_secrets, labelled_tokens, redact, train_pairs
 from sales_baseline.plans.storage import output_root
 
@@ -29,15 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near-duplicate texts only the one with the smallest id stays."""
-    copies = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
-    return docs.join(sized(copies), "doc_id", "left_anti")
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, exactly or edited, go."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = stored(find_contamination(docs, benchmark).select("doc_id").distinct())
-    return docs.join(sized(leaks), "doc_id", "left_anti")
+    leaks = find_contamination(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

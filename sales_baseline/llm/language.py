@@ -140,7 +140,7 @@ def identify(net: ByteNetwork, text: Column) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return in_slices(texts, lambda part: predict_batch(net, part), RESULT)
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # the optimizer then never runs the network twice for a text
 
 
 def train_on(labelled: DataFrame, max_texts: int = 3000) -> ByteNetwork:

@@ -199,7 +199,7 @@ def encode(text: Column, key: Column, model_path: str, sharpness: float = 1.0, s
             at += len(part)
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(x.cast(pa.list_(pa.int32())) for x in done)])
 
-    return sampled(text, F.xxhash64(key, F.lit(seed)))
+    return sampled.asNondeterministic()(text, F.xxhash64(key, F.lit(seed)))  # the optimizer then never encodes a text twice
 
 
 def decode(ids: Column, model_path: str) -> Column:
