@@ -11,6 +11,7 @@ likelihood on labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -24,8 +25,9 @@ from sales_baseline.llm.labelled_pages import PAGES
 from sales_baseline.llm.text import in_slices, text_udf
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-SILENT = frozenset("script style title template noscript textarea select option button svg math iframe object head".split())
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var "
+    "math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+SILENT = frozenset("script style title template noscript textarea select datalist option button svg annotation iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element that ends when the next of its kind begins.
 REPEATED = frozenset("li dt dd td th tr p".split())
@@ -44,6 +46,11 @@ class Tree(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.silent, self.text = [("html", 0)], [], []
+        self.inside = Counter()  # how many elements of each kind are open
+
+    def close_from(self, place: int):
+        self.inside.subtract(tag for tag, _ in self.open[place:])
+        del self.open[place:]
 
     def flush(self):
         if words := " ".join("".join(self.text).split()):
@@ -61,16 +68,18 @@ class Tree(HTMLParser):
             self.text.append(" ")
         elif tag == "body":
             self.silent.clear()
-        if tag in SILENT or tag in INLINE or tag in VOID and tag != "hr" or tag == "html":
+        if tag in SILENT or tag in INLINE or tag in VOID and tag != "hr" or tag in ("html", "head"):
             return
+        if self.silent and set(self.silent) == {"option"}:  # one without an end tag, outside any list
+            self.silent.clear()
         self.flush()
         if tag == "hr":
             return
         top = self.open[-1][0]
         if top == "p" or top == tag and tag in REPEATED or top in ("td", "th") and tag in ("td", "th", "tr") or top in ("dt", "dd") and tag in ("dt", "dd"):
-            self.open.pop()
+            self.close_from(-1)
             if tag == "tr" and self.open[-1][0] == "tr" or tag == "li" and self.open[-1][0] == "li":
-                self.open.pop()
+                self.close_from(-1)
         above, parent = self.open[-1]
         given = dict(attrs)
         self.traits.append((tag, above, f"{given.get('class') or ''} {given.get('id') or ''}"))
@@ -78,18 +87,19 @@ class Tree(HTMLParser):
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1)
         self.open.append((tag, len(self.parents) - 1))
+        self.inside[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in SILENT:
             if tag in self.silent:
                 del self.silent[self.silent.index(tag):]
             return
-        if tag in INLINE or tag in VOID or tag == "html":
+        if not self.inside[tag]:
             return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self.flush()
-                del self.open[i:]
+                self.close_from(i)
                 return
 
 

@@ -54,4 +54,16 @@ PAGES = (
     <section id="comments" data-aside><p>Hm</p></section></main><footer>End</footer></body>""",
     """<body><div class="sidebar"><p>Links</p></div><div class="post" data-main><p>One.</p><div class="ads" data-aside><p>Buy</p></div>
     <div class="comment-list" data-aside><p>Yes</p></div><div class="author-box" data-aside><p>A writes</p></div></div></body>""",
+    # Articles whose text stands in sections within sections.
+    """<body><header><p>Site</p></header><main data-main><article><h1>Title</h1><section><h2>A</h2><section><h3>B</h3><section><p>One.</p><p>Two.</p></section>
+    <p>Three.</p></section></section></article></main><footer><p>End</p></footer></body>""",
+    """<main data-main><article><section><section><section><p>One.</p></section></section></section></article></main>""",
+    """<body><article data-main><section><div><section><p>One.</p><ul><li>a</li></ul></section></div></section><section class="responses" data-aside><p>Hi</p></section></article></body>""",
+    # Menus and paths within an article, and reader comments under other names.
+    """<body><article data-main><ul class="menu" data-aside><li>Home</li><li>News</li></ul><h1>Title</h1><p>One.</p><ul><li>a</li><li>b</li></ul>
+    <div id="disqus_thread" data-aside><p>First</p><div><p>Hm</p></div></div></article></body>""",
+    """<body><main data-main><div class="breadcrumbs" data-aside><p>Home</p></div><ol class="breadcrumb" data-aside><li>Home</li></ol><h1>Title</h1><p>One.</p><ol><li>a</li></ol>
+    <div class="responses" data-aside><h3>Responses</h3><div class="response"><p>No</p></div></div></main></body>""",
+    """<body><div class="content" data-main><nav class="menu" data-aside><ul class="menu"><li>x</li></ul></nav><p>One.</p><div class="discussion" data-aside><p>Yes</p></div>
+    <ul class="replies" data-aside><li>Me</li></ul></div><div id="disqus_thread"><p>Last</p></div></body>""",
 )
