@@ -1,9 +1,12 @@
 """Benchmark passages in training text, found by seeds and local alignment.
 
-Every three-word sequence of a benchmark item is a seed. Where a document has
-one, Smith-Waterman alignment compares the words around it with the item, so
-copies with changed, dropped or added words still score high. Alignment is
-skipped only where too few of the item's words are near for a sufficient score.
+Every two neighbouring words of a benchmark item are a seed. Where a document has
+both, with one other word between them at most, Smith-Waterman alignment compares
+the words around them with the item, so copies with changed, dropped or added words
+still score high. No sufficient alignment lacks a seed: if each matching word were
+followed by a gap in the item or by two added words, the gaps would cost too much.
+Alignment is skipped only where too few of the item's words are near for a
+sufficient score.
 """
 
 from __future__ import annotations
@@ -16,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.text import LETTERS, ngrams, slices, text_udf, utf8, words
+from sales_baseline.llm.text import LETTERS, mix, slices, text_udf, utf8, words
 
-SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
 CONTAMINATED = 0.5
@@ -28,6 +30,12 @@ IN_WORD = LETTERS | ((np.arange(256) >= 48) & (np.arange(256) <= 57))
 HITS = pa.list_(pa.struct([("item", pa.int32()), ("score", pa.float64())]))
 
 
+def word_pairs(hashes: np.ndarray, rows: np.ndarray, between: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and row of every two words of a row with ``between`` others between them, and the index of the first."""
+    first = np.flatnonzero(rows[:-1 - between] == rows[1 + between:]) if len(rows) > 1 + between else np.zeros(0, np.int64)
+    return mix(hashes[first] * np.uint64(3) + hashes[first + 1 + between]), rows[first], first
+
+
 @dataclass
 class Items:
     """Word hashes of benchmark items, and their seeds sorted by hash."""
@@ -42,7 +50,7 @@ class Items:
     def read(cls, texts: list[str | None]) -> Items:
         hashes, _, rows = words(*utf8(pa.array(texts, pa.large_string())), IN_WORD)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        seeds, item, first = ngrams(hashes, rows, SEED_WORDS)
+        seeds, item, first = word_pairs(hashes, rows, 0)
         order = np.argsort(seeds, kind="stable")
         return cls(hashes, offsets, seeds[order], item[order], (first - offsets[item])[order])
 
@@ -61,6 +69,17 @@ class Items:
         return np.repeat(maybe, many), np.repeat(low, many) + np.arange(many.sum()) - skip
 
 
+def enough_seeds(doc: np.ndarray, item: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which hits belong to a document and item with as many seeds as a sufficient score needs: a third of the item's words, less one.
+
+    With fewer, the gaps between matching words would cost more than the score can
+    spare: each takes an unmatched word of the item or two added ones. Hits are counted by a hash of document and
+    item, so chance can only add to a count.
+    """
+    place = (mix(doc.astype(np.uint64) << np.uint64(32) | item.astype(np.uint64)) >> np.uint64(44)).astype(np.int64)
+    return 3 * np.bincount(place, minlength=1 << 20)[place] >= size - 3
+
+
 def alignable(items: Items, item: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Whether enough of each item's words occur from ``low`` to ``high`` for a sufficient score, if all of them matched."""
     size = items.offsets[item + 1] - items.offsets[item]
@@ -114,10 +133,12 @@ def align(items: Items, item: np.ndarray, hashes: np.ndarray, low: np.ndarray, h
 def match_slice(items: Items, coarse: np.ndarray, column: pa.Array) -> pa.Array:
     """Items that each text contains, with the best score of each."""
     hashes, _, rows = words(*utf8(column), IN_WORD)
-    grams, row, first = ngrams(hashes, rows, SEED_WORDS)
+    grams, row, first = (np.concatenate(x) for x in zip(word_pairs(hashes, rows, 0), word_pairs(hashes, rows, 1), strict=True))
     hit, seed = items.find(grams, coarse)
     doc, item = row[hit], items.item[seed]
     size = items.offsets[item + 1] - items.offsets[item]
+    kept = enough_seeds(doc, item, size)
+    doc, item, size, hit, seed = doc[kept], item[kept], size[kept], hit[kept], seed[kept]
     begin = first[hit] - items.place[seed]
     order = np.lexsort((begin, item, doc))
     doc, item, size, begin = doc[order], item[order], size[order], begin[order]
@@ -142,8 +163,7 @@ def match_slice(items: Items, coarse: np.ndarray, column: pa.Array) -> pa.Array:
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score) for every document that holds a benchmark item's text, score 0.5 to 1.
 
-    A copy is found if it keeps three words of the item in a row, so an item of
-    fewer than three words never is. Null texts count as empty. Rows with a null item_id are ignored. Repeated rows
+    Items of one word are never found. Null texts count as empty. Rows with a null item_id are ignored. Repeated rows
     of a document give repeated results.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", F.coalesce("text", F.lit("")).alias("text"))
