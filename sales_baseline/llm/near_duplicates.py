@@ -1,23 +1,30 @@
 """Exact Jaccard similarity join of documents on five-word shingles.
 
 Two documents link when their shingle sets share at least 75 % of their union.
-Sets that could link are found by pigeonhole: shingles are hashed into
-segments, as many as sets of a size band can differ in, so that two linked sets
-must agree in one of them. Segments in the first part must be equal; in the
-second part they may differ by one shingle, and are indexed with every
-one-deletion variant. Each candidate pair is then verified on the whole sets.
+Sets that could link are found by pigeonhole: shingles are hashed into segments,
+more than linked sets can differ in, so that two linked sets must agree in one of
+them. How finely is decided by what a segment costs, which is the number of sets
+that meet in it:
+
+* a shingle of one set alone is a difference from every other set, and is not indexed;
+* a rare shingle, held by up to 16 sets, is a segment of its own;
+* common shingles share segments, some of which may differ by one shingle and are
+  indexed with every one-deletion variant.
+
+A set spends its budget of differences on the rarest segments first, so a line that
+many documents share is indexed only for sets that hold little else. Each candidate
+pair is verified on the whole sets.
 
 Three steps keep the work near the number of links that matter:
 
-* Documents with equal sets are one class, represented by its smallest id.
+* Documents with equal sets are one class.
 * A class in which over a quarter of the shingles occur nowhere else cannot
   link, whatever the other sets hold. Counting 5/16 of all shingles shows this
-  for most documents.
+  for most documents. Likewise, the shingles that two sets cannot share bound the
+  size of a partner, which rules out most outliers of a large group of near copies.
 * Within a bucket of equal segments, classes are first compared with two pivots.
   Only members that are still in different components are then compared with
   each other. This finds the components without listing all pairs of a group.
-* A pair is verified only if parity bits, two or more for each shingle, allow it:
-  two sets differ in at least as many shingles as bits, so no linked pair is lost.
 """
 
 from __future__ import annotations
@@ -27,129 +34,118 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.samples import sized, stored
-from sales_baseline.llm.text import in_slices, mix, shingle_sets, text_udf
+from sales_baseline.llm.samples import stored
+from sales_baseline.llm.text import in_slices, mix, shingle_sets, slices, text_udf
 
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
 COUNTED = 5
-LEAST_PARITY_BITS = 1024
-#: Parity bits, in 64-bit words, that are sent to every task rather than shuffled to the pairs: 32 MB.
-BROADCAST_WORDS = 4_000_000
-SUMMARY = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
+#: Sets that may hold a rare shingle.
+RARE = 16
+SUMMARY = pa.struct([("n", pa.int64()), ("code", pa.int64())])
 LONGS = pa.list_(pa.int64())
 
 
-def codes_of(grams: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Two 64-bit codes of each row's shingle set."""
-    sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(salt))))) for salt in (1, 2)]
-    return [(total[offsets[1:]] - total[offsets[:-1]]).view(np.int64) for total in sums]
+def codes_of(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One 64-bit code of each row's shingle set."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(1)))))
+    return (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
 
 
 def summarise(column: pa.Array) -> pa.Array:
-    """Size and 128-bit code of each text's shingle set."""
+    """Size and code of each text's shingle set."""
     grams, offsets = shingle_sets(column)
-    return pa.StructArray.from_arrays([pa.array(x) for x in (np.diff(offsets), *codes_of(grams, offsets))], ["n", "low", "high"])
+    return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.array(codes_of(grams, offsets))], ["n", "code"])
 
 
-def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+def lists(offsets: np.ndarray, values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)),
+                                    mask=None if mask is None else pa.array(mask))
 
 
 def counted(column: pa.Array) -> pa.Array:
-    """Low code of each text's set, then those of its shingles that are counted."""
+    """Code of each text's set, then those of its shingles that are counted."""
     grams, offsets = shingle_sets(column)
     use = grams >> np.uint64(60) < COUNTED
     ends = np.concatenate(([0], np.cumsum(use)))[offsets]
-    return lists(ends + np.arange(len(offsets)), np.insert(grams[use].view(np.int64), ends[:-1], codes_of(grams, offsets)[0]))
+    return lists(ends + np.arange(len(offsets)), np.insert(grams[use].view(np.int64), ends[:-1], codes_of(grams, offsets)))
 
 
 def most_different(n: int) -> int:
-    """In how many shingles a set of size ``n`` can differ from a linked set that is no smaller."""
+    """In how many shingles a set of size ``n`` can differ from a linked set."""
     return (n + n * LEAST[1] // LEAST[0]) // 7
 
 
-def segment_keys(shingles: np.ndarray) -> np.ndarray:
-    """Index keys of one set; linked sets have a key in common.
+def segment_keys(shingles: np.ndarray, holders: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of one set of size ``n``: those of rare shingles, and those of common ones.
+
+    Linked sets have a key in common, one of a rare shingle if they share any.
+    ``shingles`` are those that other sets hold too, ``holders`` how many sets do.
 
-    A size band spans sizes from 2**b up to 8/3 of that, so any two linked sets
-    share a band. A set takes segments in a fixed order until they account for
-    one difference more than a linked set can have. Equal segments account for
-    one each, those with deletion variants for two. A set too small to fill
-    enough segments also lists its smallest shingles.
+    All sets order segments alike: by number of holders, in powers of two, then by
+    hash. A set takes segments until they account for one difference more than a
+    linked set can have. Segments with deletion variants account for two, others for
+    one. How many segments common shingles fall into depends on a size band, which
+    spans sizes from 2**b up to 8/3 of that, so any two linked sets share a band. A
+    set that cannot fill enough segments also lists single common shingles.
     """
-    n, need = len(shingles), most_different(len(shingles)) + 1
-    band = n.bit_length() - 1
-    keys, codes = [], mix(shingles + np.uint64(3))
-    for b in [band, band - 1][:2 if 3 * n < 4 << band and band else 1]:
-        size = 1 << b
-        equal = 2 * size // 5 + 1
-        segment = (mix(codes + np.uint64(b)) % np.uint64(equal + 3 * size // 10 + 1)).astype(np.int64)
+    need = most_different(n) + 1 - (n - len(shingles))
+    if need <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes, level = mix(shingles + np.uint64(3)), np.ceil(np.log2(holders)).astype(np.int64)
+    order = np.lexsort((codes, level))
+    codes, level = codes[order], level[order]
+    alone = int(np.searchsorted(level, RARE.bit_length()))
+    rare, need_common = codes[:min(alone, need)], need - alone
+    common, level = codes[alone:], level[alone:]
+    keys, band = [np.zeros(0, np.uint64)], n.bit_length() - 1
+    for b in [band, band - 1][:2 if 3 * n < 4 << band and band else 1] if need_common > 0 and len(common) else []:
+        equal, total = 2 * (1 << b) // 5 + 1, 2 * (1 << b) // 5 + 3 * (1 << b) // 10 + 2
+        segment = (mix(common + np.uint64(b)) % np.uint64(total)).astype(np.int64) + level * total
         order = np.argsort(segment, kind="stable")
-        segment, code = segment[order], codes[order]
+        segment, code = segment[order], common[order]
         first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-        count, number = np.diff(np.append(first, n)), segment[first]
+        count, number = np.diff(np.append(first, len(code))), segment[first]
         content = np.add.reduceat(code, first)
-        worth = np.cumsum(np.where((number >= equal) & (count > 1), 2, 1))
-        taken = min(int(np.searchsorted(worth, need)) + 1, len(first))
+        varied = (number % total >= equal) & (count > 1)
+        worth = np.cumsum(np.where(varied, 2, 1))
+        taken = min(int(np.searchsorted(worth, need_common)) + 1, len(first))
         place = mix(number.astype(np.uint64) * np.uint64(64) + np.uint64(b))
         keys.append(mix(content + place)[:taken])
-        varied = np.repeat((number >= equal) & (count > 1) & (np.arange(len(first)) < taken), count)
-        keys.append(mix(np.repeat(content + place, count)[varied] - code[varied]))
-        if worth[-1] < need:
-            keys.append(mix(np.sort(shingles)[:need] + np.uint64(5)))
-    return np.unique(np.concatenate(keys)).view(np.int64)
-
-
-def _shingles(text: Column) -> Column:
-    def sets(part: pa.Array) -> pa.Array:
-        grams, offsets = shingle_sets(part)
-        return lists(offsets, grams)
-
-    @text_udf("array<long>")
-    def read(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, sets, LONGS)
-
-    return read(text)
-
-
-def _keys(shingles: Column) -> Column:
-    @text_udf("array<long>")
-    def keys(sets: pa.Array) -> pa.Array:
-        flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
-        return pa.array([segment_keys(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], LONGS)
-
-    return keys(shingles)
+        some = np.repeat(varied & (np.arange(len(first)) < taken), count)
+        keys.append(mix(np.repeat(content + place, count)[some] - code[some]))
+        if worth[-1] < need_common:
+            keys.append(common[:need_common])
+    return rare.view(np.int64), np.unique(np.concatenate(keys)).view(np.int64)
 
 
-def _parity(shingles: Column) -> Column:
-    """Parity of the number of shingles that fall on each bit. The number of bits is a power of two."""
+def _shingles(text: Column, code: Column) -> Column:
+    """The shingles of a text if their set has this code, else null."""
 
     @text_udf("array<long>")
-    def parity(sets: pa.Array) -> pa.Array:
-        flat, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
-        sizes = np.diff(offsets)
-        bits = np.maximum(LEAST_PARITY_BITS, 2 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
-        ends = np.concatenate(([0], np.cumsum(bits)))
-        place = (mix(flat[offsets[0]:offsets[-1]] + np.uint64(7)) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
-        odd = np.bincount(np.repeat(ends[:-1], sizes) + place, minlength=int(ends[-1])) & 1
-        return lists(ends // 64, np.packbits(odd.astype(bool)).view(np.uint64))
+    def read(texts: pa.Array, codes: pa.Array) -> pa.Array:
+        found, at = [pa.array([], LONGS)], 0
+        for part in slices(texts):
+            grams, offsets = shingle_sets(part)
+            found.append(lists(offsets, grams, codes_of(grams, offsets) != codes.slice(at, len(part)).to_numpy()))
+            at += len(part)
+        return pa.concat_arrays(found)
 
-    return parity(shingles)
+    return read(text, code)
 
 
-def folded(parity: Column, words: Column) -> Column:
-    """Parity bits brought to ``words`` words, where they have twice as many."""
-    halves = F.zip_with(F.slice(parity, F.lit(1), words), F.slice(parity, words + 1, words), lambda x, y: x.bitwiseXOR(y))
-    return F.when(F.size(parity) > words, halves).otherwise(parity)
+def _keys(shingles: Column, holders: Column, n: Column) -> Column:
+    """Keys of rare and of common shingles."""
 
+    @text_udf("struct<rare:array<long>,common:array<long>>")
+    def keys(sets: pa.Array, counts: pa.Array, sizes: pa.Array) -> pa.Array:
+        flat, held, ends = sets.values.to_numpy().view(np.uint64), counts.values.to_numpy(), sets.offsets.to_numpy()
+        starts = counts.offsets.to_numpy()
+        found = [segment_keys(flat[a:b], held[c:c + b - a], size) for a, b, c, size in zip(
+            ends[:-1], ends[1:], starts[:-1], sizes.to_pylist(), strict=True)]
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], LONGS) for i in (0, 1)], ["rare", "common"])
 
-def may_link(n_a: str, parity_a: str, n_b: str, parity_b: str) -> Column:
-    """Whether sizes and parity bits leave a link possible: it allows a seventh of both sizes as differences."""
-    words = F.least(F.size(parity_a), F.size(parity_b))
-    apart = F.aggregate(F.zip_with(folded(F.col(parity_a), words), folded(F.col(parity_b), words), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda t, x: t + x)
-    return F.when(4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b), 7 * apart <= F.col(n_a) + F.col(n_b)).otherwise(False)
+    return keys(shingles, holders, n)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -175,35 +171,52 @@ def components(links: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those (a, b) pairs whose whole shingle sets link. Only sets that are in a pair are moved."""
-    some = sized(stored(pairs))
-    one, two = (some.join(sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")), x) for x in "ab")
+    some = stored(pairs)
+    one, two = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return one.join(two, ["a", "b"]).where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return some.join(one, "a").join(two, "b").where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+
+
+def index_rows(sets: DataFrame) -> DataFrame:
+    """(key, id, n, reach) of (id, n, shingles) rows with distinct sets.
+
+    ``reach`` is the size of the largest set that can link with this one by that key.
+    Sets that meet in a common key but in no rare one share no rare shingle, so all
+    rare shingles are differences between them.
+    """
+    rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    known = rows.join(holders, "shingle").groupBy("id", "n").agg(
+        F.collect_list(F.struct("shingle", "holders")).alias("s"), F.count_if(F.col("holders") > RARE).alias("common"))
+    keys = known.select("id", "n", F.size("s").alias("shared"), "common", _keys(F.col("s.shingle"), F.col("s.holders"), F.col("n")).alias("k"))
+
+    def reaching(kind: str, held: str) -> Column:
+        reach = F.floor((7 * F.col(held) - 3 * F.col("n")) / 3).alias("reach")
+        return F.transform(f"k.{kind}", lambda key: F.struct(key.alias("key"), reach))
+
+    each = keys.select("id", "n", F.explode(F.concat(reaching("rare", "shared"), reaching("common", "common"))).alias("k"))
+    return each.select("k.key", "id", "n", "k.reach").where("4 * reach >= 3 * n")
 
 
 def find_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the components of (id, n, shingles) rows with distinct sets."""
-    keys = sets.select("id", F.explode(_keys(F.col("shingles"))).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    met = stored(keys.join(shared, "key"))
-    marks = stored(sets.select("id", "n", _parity(F.col("shingles")).alias("parity")))
-    small = (marks.agg(F.sum(F.size("parity"))).first()[0] or 0) <= BROADCAST_WORDS
-    one, two = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-    one, two = (F.broadcast(one), F.broadcast(two)) if small else (one, two)
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        return pairs.join(one, "a").join(two, "b").where(may_link("n_a", "parity_a", "n_b", "parity_b")).select("a", "b").distinct()
-
-    pivots = met.select(F.explode(F.array("first", "last")).alias("p"), "id").where("p != id").select(
-        F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
-    links = stored(verified(possible(pivots), sets))
-    placed = met.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    keys = stored(index_rows(sets))
+    buckets = keys.groupBy("key").agg(
+        F.min("n").alias("least"), F.max("reach").alias("most"), F.count("*").alias("size"),
+        F.min(F.struct("n", "reach", "id")).alias("small"), F.max(F.struct(F.col("reach") - F.col("n"), "n", "reach", "id")).alias("typical"))
+    met = stored(keys.join(buckets.where("size > 1"), "key").where("reach >= least and n <= most").select(
+        "key", "id", "n", "reach", F.array("small", F.struct("typical.n", "typical.reach", "typical.id")).alias("pivots")))
+    pivots = met.select("id", "n", "reach", F.explode("pivots").alias("p")).where("id != p.id and n <= p.reach and p.n <= reach").select(
+        F.least("p.id", "id").alias("a"), F.greatest("p.id", "id").alias("b")).distinct()
+    links = stored(verified(pivots, sets))
+    placed = met.drop("pivots").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     apart = stored(placed.join(main.select("key", "main"), "key"))
-    outside = apart.where("component != main").select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = possible(apart.join(outside, "key").where("component != other").select(
-        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
+    outside = apart.where("component != main").select(
+        "key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
+    rest = apart.join(outside, "key").where("component != other and n <= reach_b and n_b <= reach").select(
+        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
     return links.union(verified(rest, sets))
 
 
@@ -212,12 +225,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Needs doc_id and text; other columns are ignored, and so are rows without a
     doc_id. A text without words (null, empty, blank) has no shingles and is its
-    own component. Rows that share a doc_id count as one document, with the
-    links of all of them. Sets hold 64-bit hashes of shingles.
+    own component. Rows that share a doc_id are documents of their own. An empty
+    table gives an empty result. Shingles and sets are compared by 64-bit hashes.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    @text_udf("struct<n:long,low:long,high:long>")
+    @text_udf("struct<n:long,code:long>")
     def summary(column: pa.Array) -> pa.Array:
         return in_slices(column, summarise, SUMMARY)
 
@@ -226,19 +239,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return in_slices(column, counted, LONGS)
 
     read = stored(texts.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"))
-    classes = read.where("n > 0").groupBy("low", "high").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"))
-    rows = texts.select(coded("text").alias("c")).select(F.element_at("c", 1).alias("low"), F.explode(F.slice("c", 2, 1 << 30)).alias("shingle"))
+    classes = stored(read.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("n").alias("n")))
+    rows = texts.select(coded("text").alias("c")).select(F.element_at("c", 1).alias("code"), F.explode(F.slice("c", 2, 1 << 30)).alias("shingle"))
     alone = rows.groupBy("shingle").agg(
-        F.min("low").alias("low"), F.max("low").alias("other")).where("low = other").groupBy("low").count()
-    able = stored(classes.join(alone, "low", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select("id", "n"))
-    ids = sized(able.select(F.col("id").alias("doc_id")).distinct())
-    sets = stored(texts.join(ids, "doc_id").select(F.col("doc_id").alias("id"), _shingles(F.col("text")).alias("shingles")).withColumn(
-        "n", F.size("shingles").cast("long")))
-    found = components(find_links(sets))
-    placed = classes.join(found, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component"))
-    return read.select("doc_id", "n", "low", "high").join(placed, ["low", "high"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.min("code").alias("code"), F.max("code").alias("other")).where("code = other").groupBy("code").count()
+    able = stored(classes.join(alone, "code", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select(
+        F.col("id").alias("doc_id"), "code", "n"))
+    sets = stored(texts.join(able, "doc_id").select(F.col("code").alias("id"), "n", _shingles(F.col("text"), F.col("code")).alias("shingles")).where(
+        "shingles is not null").dropDuplicates(["id"]))
+    found = components(find_links(sets)).withColumnRenamed("id", "code")
+    placed = classes.join(found, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = placed.join(smallest, "component").select("code", "component_id")
+    return read.join(named, "code", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

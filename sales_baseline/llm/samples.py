@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, joins with lists of checked size, and stored steps."""
+"""Bounded samples of labelled rows, and stored steps."""
 
 from __future__ import annotations
 
@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 from sales_baseline.plans.storage import output_root
 
-#: Rows of one or two ids that are sent to every task (32 MB at most) rather than shuffled with wide rows.
-BROADCAST_IDS = 2_000_000
-
-
-def sized(ids: DataFrame) -> DataFrame:
-    """``ids``, marked for broadcast if a count proves them few; else Spark shuffles both sides."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written as Parquet to shared storage and read again: later steps never repeat earlier ones."""
