@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near-duplicate texts only the one with the smallest id stays."""
+    """Of documents linked by near-duplicate texts only the one with the smallest id stays.
+
+    Rows that share a doc_id stay or go together, so exact repeats of a row that stays do too.
+    """
     copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")
 
