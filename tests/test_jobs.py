@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sales_baseline.operators.dimensions import latest_mapping
 from sales_baseline.plans import jobs, queries
-from sales_baseline.sources.tables import Tables
+from sales_baseline.sources.tables import SCHEMAS, Tables
 from sales_baseline.streaming import jobs as stream_jobs
 from sales_baseline.streaming import tables as stream_tables
 from tests.helpers import bundle, dec, frame, rows_of, same_rows, ts
@@ -166,6 +166,24 @@ def test_only_reopened_halves_are_restated(spark, tmp_path):
     assert untouched and all(os.path.getmtime(f) == changed for f, changed in untouched.items())
 
 
+def test_restatement_reads_each_sale_once(spark, tmp_path):
+    """Both views of a half come from one pass. The shipments are made up."""
+    sales = [(i, ts(2024, 8, 1), 5, 10, "7", 70, dec(100), ts(2025, 1 + i % 2, 3)) for i in range(6)]
+    tables = bundle(spark, giv_mapping=[(5, 101, None, None, "A1", "FN A")], ship_facts=sales)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(18,4)")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    frames = {name: tables[name] for name in SCHEMAS}
+    frames["ship_facts"] = tables.ship_facts.withColumn("gross_transact_amt", counted.asNondeterministic()("gross_transact_amt"))
+    got = rows_of(jobs.restate_closed_halves(spark, Tables(spark, frames=frames), str(tmp_path / "reports")))
+    assert got == [("FY2425", "1H", "core_grooming", "A1", None, "Laundry", "Q1", 300.0, 600.0)]
+    assert read.value == len(sales)
+
+
 def test_a_batch_rewrites_only_the_buckets_it_touches_and_can_be_replayed(spark, tmp_path):
     path = str(tmp_path / "table")
 
