@@ -28,12 +28,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.pieces import MODEL_FILE, read_pieces
 from sales_baseline.llm.samples import stored
-from sales_baseline.llm.text import slices, span_hashes, text_udf, utf8
+from sales_baseline.llm.text import slices, span_hashes, utf8
 from sales_baseline.llm.token_counts import SPLIT_PATTERN
 
 BYTES_FILE = "byte_bpe_50k.json"
@@ -288,27 +288,26 @@ def pair_documents(blocks: DataFrame) -> DataFrame:
     return counted.select("pair", "count", (F.col("count") == most).alias("best"))
 
 
-def link_totals(*columns: str) -> Column:
-    """For each document of a block how many of its links are best ones, and the sum of the links' counts.
+ROWS = pa.schema([(n, pa.int64()) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")] + [("groups_sha256", pa.string())])
 
-    Takes a block's links, and the places, counts and best marks of its pairs.
+
+def document_rows(block: pa.Table) -> pa.Table:
+    """The documents of one block, with how many of each one's links are best ones, and the sum of its links' counts.
+
+    Takes the block's row with the places, counts and best marks of its pairs.
     """
-    @text_udf("array<struct<count_sum:long,n_best:long>>")
-    def totals(*lists: pa.Array) -> pa.Array:
-        found = []
-        for links, *given in zip(*lists, strict=True):
-            chunk, starts, many, pair, ends = unpacked(links.as_buffer())
-            place, *known = (x.values.to_numpy(zero_copy_only=False) for x in given)
-            sums = []
-            for value in known:
-                by_pair = np.zeros(len(place), np.int64)
-                by_pair[place] = value
-                by_chunk = np.diff(np.concatenate(([0], np.cumsum(by_pair[pair] * many)))[ends])
-                sums.append(np.diff(np.concatenate(([0], np.cumsum(by_chunk[chunk])))[starts]).tolist())
-            found.append([{"count_sum": a, "n_best": b} for a, b in zip(*sums, strict=True)])
-        return pa.array(found, pa.list_(pa.struct([("count_sum", pa.int64()), ("n_best", pa.int64())])))
-
-    return totals(*columns)
+    row = {name: block[name][0] for name in block.column_names}
+    chunk, starts, many, pair, ends = unpacked(row["links"].as_buffer())
+    place = row["place"].values.to_numpy()
+
+    def total(value: pa.Array) -> np.ndarray:
+        by_pair = np.zeros(len(place), np.int64)
+        by_pair[place] = value.to_numpy()
+        by_chunk = np.diff(np.concatenate(([0], np.cumsum(by_pair[pair] * many)))[ends])
+        return np.diff(np.concatenate(([0], np.cumsum(by_chunk[chunk])))[starts])
+
+    totals = {"count_sum": pa.array(total(row["count"].values)), "n_best": pa.array(total(row["best"].values))}
+    return pa.Table.from_arrays([totals[n] if n in totals else row[n].values for n in ROWS.names], schema=ROWS)
 
 
 def align_documents(docs: DataFrame, merges_path: str | None = None, model_path: str | None = None,
@@ -332,10 +331,10 @@ def align_documents(docs: DataFrame, merges_path: str | None = None, model_path:
         F.collect_list(F.struct("place", "count", F.col("best").cast("long").alias("best"))).alias("known"))
     none = F.array().cast("array<struct<place:int,count:long,best:long>>")
     whole = blocks.join(known, "block", "left").withColumn("known", F.coalesce("known", none))
-    totals = link_totals("links", "known.place", "known.count", "known.best")
-    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    each = whole.select(F.explode(F.arrays_zip(*columns, totals.alias("totals"))).alias("x"))
-    return each.select(*[f"x.{c}" for c in columns[:-1]], "x.totals.n_best", "x.totals.count_sum", "x.groups_sha256")
+    columns = [n for n in ROWS.names if n in whole.columns]
+    # Blocks are large: grouped, they reach Python one by one, not many in a batch.
+    return whole.select("block", *columns, "links", "known.place", "known.count", "known.best").groupBy("block").applyInArrow(
+        document_rows, ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'long'}" for f in ROWS))
 
 
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:

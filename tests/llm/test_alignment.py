@@ -70,6 +70,13 @@ def test_alignment_equals_pairing_all_tokens(spark, slice_bytes):
     assert ordered(alignment.align_documents(docs, slice_bytes=slice_bytes).collect()) == ordered(plainly(ROWS))
 
 
+def test_large_blocks_reach_python_one_by_one(spark):
+    """A batch of many blocks would need memory for all of them at once."""
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    plan = alignment.align_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_alignment_of_no_documents(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
