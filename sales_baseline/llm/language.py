@@ -116,8 +116,8 @@ def predict_batch(net: ByteNetwork, column: pa.Array) -> pa.Array:
     data, offsets = utf8(column)
     total = np.zeros((len(column), len(net.languages)))
     windows, rows, letters = windows_of(data, offsets)
-    for at in range(0, len(windows), 512):
-        part = slice(at, at + 512)
+    for at in range(0, len(windows), 64):
+        part = slice(at, at + 64)
         np.add.at(total, rows[part], net.probabilities(windows[part]) * letters[part, None])
     weight = total.sum(axis=1)
     lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
