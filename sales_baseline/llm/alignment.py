@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ from sales_baseline.llm.token_counts import SPLIT_PATTERN
 BYTES_FILE = "byte_bpe_50k.json"
 #: Text that is aligned at once. Memory grows with it, or with the longest text.
 SLICE_BYTES = 1 << 20
+#: Different chunks of a slice that are aligned at once.
+PART_BYTES = 1 << 16
 #: A pair of ids is one number: the first id, shifted by so many bits, and the second.
 ID_BITS = 32
 
@@ -203,6 +205,20 @@ def align(known: Encoders, chunks: list[bytes]) -> tuple[np.ndarray, Aligned]:
     return same, Aligned(counts, ["".join(words[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], links, pairs)
 
 
+def align_parts(known: Encoders, chunks: list[bytes], part_bytes: int = PART_BYTES) -> tuple[np.ndarray, Aligned]:
+    """As :func:`align`, but aligns about ``part_bytes`` at a time, to hold memory down."""
+    part = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks))) // part_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(chunks)]
+    same, parts = zip(*[align(known, chunks[a:b]) for a, b in pairwise(cuts)], strict=True)
+    pairs, pair = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+    named = np.split(pair, np.cumsum([len(p.pairs) for p in parts])[:-1])
+    many = np.concatenate([np.diff(p.links.starts) for p in parts])
+    links = Csr(np.concatenate(([0], np.cumsum(many))), np.concatenate([n[p.links.columns] for n, p in zip(named, parts, strict=True)]),
+                np.concatenate([p.links.values for p in parts]), len(pairs))
+    return np.concatenate(same), Aligned(
+        np.concatenate([p.counts for p in parts], axis=1), list(chain.from_iterable(p.printed for p in parts)), links, pairs)
+
+
 def cut(column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The different chunks of all texts with a blank before them, the chunks' places in order, and where each text's begin.
 
@@ -246,7 +262,7 @@ def unpacked(value: bytes) -> list[np.ndarray]:
 def align_slice(known: Encoders, ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """One row for all documents of a slice: counts by document, links by chunk, and how many documents have each pair of ids."""
     chunks, chunk, starts = cut(texts)
-    same, found = align(known, chunks)
+    same, found = align_parts(known, chunks)
     doc = np.repeat(np.arange(len(texts)), np.diff(starts))
     odd = np.zeros(len(texts), bool)
     odd[doc[~same[chunk]]] = True

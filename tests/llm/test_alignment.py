@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -77,6 +78,16 @@ def test_large_blocks_reach_python_one_by_one(spark):
     assert "FlatMapGroupsInArrow" in plan and "ArrowEvalPython" not in plan
 
 
+def test_alignment_in_parts_equals_alignment_at_once():
+    known = alignment.encoders(alignment.Tokenizers.read(*(os.path.join(FOLDER, n) for n in (alignment.BYTES_FILE, alignment.MODEL_FILE))))
+    chunks = alignment.cut(pa.array([text for _, text in ROWS]))[0]
+    (same, whole), (also, parts) = alignment.align(known, chunks), alignment.align_parts(known, chunks, 50)
+    assert same.tolist() == also.tolist() and whole.printed == parts.printed
+    for one, two in [(whole.counts, parts.counts), (whole.pairs, parts.pairs), *(
+            (getattr(whole.links, n), getattr(parts.links, n)) for n in ("starts", "columns", "values", "width"))]:
+        assert np.array_equal(one, two)
+
+
 def test_alignment_of_no_documents(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
