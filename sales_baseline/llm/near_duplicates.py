@@ -24,7 +24,8 @@ Three steps keep the work near the number of links that matter:
   size of a partner, which rules out most outliers of a large group of near copies.
 * Within a bucket of equal segments, classes are first compared with two pivots.
   Only members that are still in different components are then compared with
-  each other. This finds the components without listing all pairs of a group.
+  each other, first by a few bits that bound how far two sets differ. This finds
+  the components without listing all pairs of a group.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.llm.samples import stored
-from sales_baseline.llm.text import in_slices, mix, shingle_sets, slices, text_udf
+from sales_baseline.llm.text import in_slices, may_be_similar, mix, parities, shingle_sets, slices, text_udf
 
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
@@ -44,6 +45,7 @@ COUNTED = 5
 RARE = 16
 SUMMARY = pa.struct([("n", pa.int64()), ("code", pa.int64())])
 LONGS = pa.list_(pa.int64())
+SET = pa.struct([("shingles", LONGS), ("bits", LONGS)])
 
 
 def codes_of(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -120,14 +122,15 @@ def segment_keys(shingles: np.ndarray, holders: np.ndarray, n: int) -> tuple[np.
 
 
 def _shingles(text: Column, code: Column) -> Column:
-    """The shingles of a text if their set has this code, else null."""
+    """The shingles of a text, null unless their set has this code, and the set's parity bits."""
 
-    @text_udf("array<long>")
+    @text_udf("struct<shingles:array<long>,bits:array<long>>")
     def read(texts: pa.Array, codes: pa.Array) -> pa.Array:
-        found, at = [pa.array([], LONGS)], 0
+        found, at = [pa.array([], SET)], 0
         for part in slices(texts):
             grams, offsets = shingle_sets(part)
-            found.append(lists(offsets, grams, codes_of(grams, offsets) != codes.slice(at, len(part)).to_numpy()))
+            own = lists(offsets, grams, codes_of(grams, offsets) != codes.slice(at, len(part)).to_numpy())
+            found.append(pa.StructArray.from_arrays([own, parities(grams, offsets)], fields=list(SET)))
             at += len(part)
         return pa.concat_arrays(found)
 
@@ -199,7 +202,7 @@ def index_rows(sets: DataFrame) -> DataFrame:
 
 
 def find_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the components of (id, n, shingles) rows with distinct sets."""
+    """Links (a, b) that connect the components of (id, n, shingles, bits) rows with distinct sets."""
     keys = stored(index_rows(sets))
     buckets = keys.groupBy("key").agg(
         F.min("n").alias("least"), F.max("reach").alias("most"), F.count("*").alias("size"),
@@ -212,10 +215,12 @@ def find_links(sets: DataFrame) -> DataFrame:
     placed = met.drop("pivots").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = stored(placed.join(main.select("key", "main"), "key"))
+    apart = stored(placed.join(main.select("key", "main"), "key").join(sets.select("id", "bits"), "id"))
     outside = apart.where("component != main").select(
-        "key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
-    rest = apart.join(outside, "key").where("component != other and n <= reach_b and n_b <= reach").select(
+        "key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"),
+        F.col("bits").alias("bits_b"))
+    close = may_be_similar(("bits", "bits_b"), ("n", "n_b"), 75)
+    rest = apart.join(outside, "key").where(F.expr("component != other and n <= reach_b and n_b <= reach") & close).select(
         F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
     return links.union(verified(rest, sets))
 
@@ -245,8 +250,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("code").alias("code"), F.max("code").alias("other")).where("code = other").groupBy("code").count()
     able = stored(classes.join(alone, "code", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select(
         F.col("id").alias("doc_id"), "code", "n"))
-    sets = stored(texts.join(able, "doc_id").select(F.col("code").alias("id"), "n", _shingles(F.col("text"), F.col("code")).alias("shingles")).where(
-        "shingles is not null").dropDuplicates(["id"]))
+    whole = texts.join(able, "doc_id").select(F.col("code").alias("id"), "n", _shingles(F.col("text"), F.col("code")).alias("s"))
+    sets = stored(whole.select("id", "n", "s.*").where("shingles is not null").dropDuplicates(["id"]))
     found = components(find_links(sets)).withColumnRenamed("id", "code")
     placed = classes.join(found, "code", "left").withColumn("component", F.coalesce("component", "code"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -3,17 +3,35 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_baseline.plans.storage import output_root
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Has Spark remove a query's shuffle files as soon as the query ends, not when memory runs low."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written as Parquet to shared storage and read again: later steps never repeat earlier ones."""
     path = f"{output_root(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with shuffles_removed(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

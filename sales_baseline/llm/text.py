@@ -12,13 +12,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 BATCH_ROWS = 1000
 SHINGLE_WORDS = 5
 
+#: Longs of a set's parity bits.
+PARITY_LONGS = 16
+
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 #: Blank and the control characters from tab to carriage return separate words.
@@ -135,3 +138,23 @@ def shingle_sets(column: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
     grams, owner = grams[new], owner[new]
     return grams, np.searchsorted(owner, np.arange(len(column) + 1))
+
+
+def parities(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Bits of each row's set: whether an odd number of its members fall into each of 1,024 places."""
+    width = 64 * PARITY_LONGS
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    odd = np.bincount(row * width + (grams % np.uint64(width)).astype(np.int64), minlength=width * (len(offsets) - 1)) & 1
+    bits = np.packbits(odd.astype(bool)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array((np.arange(len(offsets)) * PARITY_LONGS).astype(np.int32)), pa.array(bits))
+
+
+def may_be_similar(bits: tuple[str, str], sizes: tuple[str, str], least: int) -> Column:
+    """Whether two sets could share ``least`` hundredths of their union, going by their parity bits and sizes.
+
+    A member of one set alone changes one bit, so the sets differ in at least as
+    many members as bits. No pair that is similar enough is ruled out.
+    """
+    one, two = map(F.col, bits)
+    different = sum((F.bit_count(one[i].bitwiseXOR(two[i])) for i in range(1, PARITY_LONGS)), F.bit_count(one[0].bitwiseXOR(two[0])))
+    return (100 + least) * different <= (100 - least) * (F.col(sizes[0]) + F.col(sizes[1]))

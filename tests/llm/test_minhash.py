@@ -6,10 +6,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from sales_baseline.llm import minhash
-from sales_baseline.llm.text import shingle_sets
+from sales_baseline.llm import minhash, near_duplicates
+from sales_baseline.llm.samples import stored
+from sales_baseline.llm.text import may_be_similar, parities, shingle_sets
 
 DOCS = "doc_id long, text string"
 
@@ -68,3 +70,48 @@ def test_matching_hashes_estimate_similarity_and_dropped_pairs_are_dissimilar():
     needed = [minhash.least_matches(n) for n in range(minhash.BATCH, minhash.HASHES + 1, minhash.BATCH)]
     stays = minhash.survivors(marks[::2], marks[1::2], needed)
     assert stays[similar >= 0.8].all() and not stays[similar < 0.6].any()
+
+
+@pytest.mark.parametrize("module, check", [(near_duplicates, "verified")])
+def test_outliers_of_a_group_are_not_all_compared_on_whole_sets(spark, monkeypatch, module, check):
+    """Each of 60 copies has another passage rewritten, so that no two are similar enough, but nearly all meet in some bucket."""
+    base, rows, compared = [f"w{i}" for i in range(200)], [], []
+    for i in range(60):
+        rows.append((i, " ".join([*base[:3 * i], *(f"new{i}x{k}" for k in range(20)), *base[3 * i + 20:]])))
+    whole = getattr(module, check)
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return whole(pairs, *others)
+
+    monkeypatch.setattr(module, check, counting)
+    got = module.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    near = sum(a < b for a, _ in rows for b, _ in rows if abs(a - b) < 8)
+    assert len(compared) == 2 and compared[1] <= near < 60 * 59 / 2 / 3
+    if module is minhash:
+        assert sorted(map(tuple, got)) == all_pairs(rows)
+
+
+def test_parity_bits_never_rule_out_similar_sets(spark):
+    rng, sets = np.random.default_rng(6), []
+    for n in [1, 2, 5, 30, 200, 3000] * 20:
+        one = rng.integers(0, 2**63, n, dtype=np.uint64)
+        two = np.concatenate((one[int(rng.integers(0, n // 4 + 1)):], rng.integers(0, 2**63, int(rng.integers(0, n // 4 + 1)), dtype=np.uint64)))
+        sets += [one, two]
+    bits = parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).to_pylist()
+    pairs = [(i, bits[i], bits[i + 1], len(sets[i]), len(sets[i + 1])) for i in range(0, len(sets), 2)]
+    df = spark.createDataFrame(pairs, "i int, a array<long>, b array<long>, n int, m int")
+    stays = {r.i for r in df.where(may_be_similar(("a", "b"), ("n", "m"), 80)).collect()}
+    similar = {i for i, *_ in pairs if 100 * len(np.intersect1d(sets[i], sets[i + 1])) >= 80 * len(np.union1d(sets[i], sets[i + 1]))}
+    assert similar <= stays and len(similar) < len(stays) < len(pairs)
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        found = disk.getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle")}
+
+    before = files()
+    stored(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
+    assert files() <= before
