@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sales_baseline.llm.near_duplicates import components
 from sales_baseline.llm.samples import stored
-from sales_baseline.llm.text import in_slices, mix, shingle_sets, slices, text_udf
+from sales_baseline.llm.text import in_slices, may_be_similar, mix, parities, shingle_sets, slices, text_udf
 
 WORDS = 2
 #: Least similarity in hundredths.
@@ -29,7 +29,8 @@ BANDS, BAND_HASHES = 64, 8
 HASHES = BANDS * BAND_HASHES
 #: Hashes compared at a time, and the posterior chance below which a pair is dropped.
 BATCH, MISS = 64, 1e-6
-SIGNATURE = pa.struct([("n", pa.int64()), ("code", pa.int64()), ("marks", pa.binary()), ("bands", pa.list_(pa.int64()))])
+SIGNATURE = pa.struct([("n", pa.int64()), ("code", pa.int64()), ("marks", pa.binary()), ("bands", pa.list_(pa.int64())),
+                       ("bits", pa.list_(pa.int64()))])
 
 _RANDOM = np.random.default_rng(20250301).integers(0, 2**32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
 _FLIP, _FACTOR = _RANDOM[0], _RANDOM[1] | np.uint32(1)
@@ -51,7 +52,10 @@ def minimums(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def signatures(column: pa.Array) -> pa.Array:
-    """Set size and code, one byte of each minimum hash, and a key for each band. An empty set has none of the last two."""
+    """Set size and code, one byte of each minimum hash, a key for each band, and the set's parity bits.
+
+    An empty set has no minimum hashes and no keys.
+    """
     grams, offsets = shingle_sets(column, WORDS)
     least, size = minimums(grams, offsets), np.diff(offsets)
     keys = np.zeros((len(least), BANDS), np.uint64)
@@ -63,7 +67,8 @@ def signatures(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([
         pa.array(size), pa.array(set_codes(grams, offsets)),
         pa.array([marks[a].tobytes() if b > a else None for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
-        pa.ListArray.from_arrays(pa.array((ends * BANDS).astype(np.int32)), pa.array(keys.ravel().view(np.int64)))], fields=list(SIGNATURE))
+        pa.ListArray.from_arrays(pa.array((ends * BANDS).astype(np.int32)), pa.array(keys.ravel().view(np.int64))),
+        parities(grams, offsets)], fields=list(SIGNATURE))
 
 
 def least_matches(hashes: int, miss: float = MISS, steps: int = 4000) -> int:
@@ -123,8 +128,9 @@ def shingle_set(text: Column, code: Column) -> Column:
 
 def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those (a, b) pairs of set codes that are similar enough on their whole sets."""
-    sides = [nodes.select(F.col("code").alias(x), F.col("n").alias(f"n_{x}"), F.col("marks").alias(f"marks_{x}")) for x in "ab"]
-    near = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= LEAST * F.greatest("n_a", "n_b"))
+    sides = [nodes.select(F.col("code").alias(x), F.col("n").alias(f"n_{x}"), F.col("marks").alias(f"marks_{x}"),
+                          F.col("bits").alias(f"bits_{x}")) for x in "ab"]
+    near = pairs.join(sides[0], "a").join(sides[1], "b").where(may_be_similar(("bits_a", "bits_b"), ("n_a", "n_b"), LEAST))
     likely = stored(near.where(may_link(F.col("marks_a"), F.col("marks_b"))).select("a", "b"))
     asked = likely.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(nodes.select("code", "id"), "code")
     read = texts.join(asked.withColumnRenamed("id", "doc_id"), "doc_id").select("code", shingle_set(F.col("text"), F.col("code")).alias("shingles"))
@@ -135,11 +141,12 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def find_links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the components of nodes (code, id, n, marks, bands) with different sets.
+    """Links (a, b) that connect the components of nodes (code, id, n, marks, bands, bits) with different sets.
 
     Each member of a band's bucket is first compared with the bucket's smallest
     code, which joins up a large group of copies without listing its pairs. Only
-    members that are still in different components are then compared with each other.
+    members that are still in different components are then compared with each other,
+    unless their parity bits show that they differ too much.
     """
     keys = nodes.select("code", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("code").alias("first"), F.max("code").alias("last")).where("first != last")
@@ -149,9 +156,11 @@ def find_links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     placed = met.select("key", "code").join(found, "code", "left").select("key", "code", F.coalesce("component", "code").alias("component"))
     main = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = stored(placed.join(main.select("key", "main"), "key"))
-    outside = apart.where("component != main").select("key", F.col("code").alias("b"), F.col("component").alias("other"))
-    rest = apart.join(outside, "key").where("component != other").select(
+    apart = stored(placed.join(main.select("key", "main"), "key").join(nodes.select("code", "n", "bits"), "code"))
+    outside = apart.where("component != main").select(
+        "key", F.col("code").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    close = may_be_similar(("bits", "bits_b"), ("n", "n_b"), LEAST)
+    rest = apart.join(outside, "key").where((F.col("component") != F.col("other")) & close).select(
         F.least("code", "b").alias("a"), F.greatest("code", "b").alias("b")).distinct()
     return links.union(linked(rest, nodes, texts))
 
@@ -167,13 +176,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    @text_udf("struct<n:long,code:long,marks:binary,bands:array<long>>")
+    @text_udf("struct<n:long,code:long,marks:binary,bands:array<long>,bits:array<long>>")
     def signature(column: pa.Array) -> pa.Array:
         return in_slices(column, signatures, SIGNATURE)
 
     rows = stored(texts.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
     nodes = stored(rows.where("n > 0").groupBy("code").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n", "marks", "bands")]))
+        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n", "marks", "bands", "bits")]))
     found = components(find_links(nodes, texts)).withColumnRenamed("id", "code")
     placed = nodes.select("code", "id").join(found, "code", "left").withColumn("component", F.coalesce("component", "code"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))

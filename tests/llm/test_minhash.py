@@ -72,7 +72,7 @@ def test_matching_hashes_estimate_similarity_and_dropped_pairs_are_dissimilar():
     assert stays[similar >= 0.8].all() and not stays[similar < 0.6].any()
 
 
-@pytest.mark.parametrize("module, check", [(near_duplicates, "verified")])
+@pytest.mark.parametrize("module, check", [(near_duplicates, "verified"), (minhash, "linked")])
 def test_outliers_of_a_group_are_not_all_compared_on_whole_sets(spark, monkeypatch, module, check):
     """Each of 60 copies has another passage rewritten, so that no two are similar enough, but nearly all meet in some bucket."""
     base, rows, compared = [f"w{i}" for i in range(200)], [], []
