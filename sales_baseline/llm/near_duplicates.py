@@ -43,6 +43,8 @@ LEAST = (3, 4)
 COUNTED = 5
 #: Sets that may hold a rare shingle.
 RARE = 16
+#: Bytes of text whose shingles are taken at a time: the arrays this needs are many times as large.
+SLICE_BYTES = 1 << 17
 SUMMARY = pa.struct([("n", pa.int64()), ("code", pa.int64())])
 LONGS = pa.list_(pa.int64())
 SET = pa.struct([("shingles", LONGS), ("bits", LONGS)])
@@ -127,7 +129,7 @@ def _shingles(text: Column, code: Column) -> Column:
     @text_udf("struct<shingles:array<long>,bits:array<long>>")
     def read(texts: pa.Array, codes: pa.Array) -> pa.Array:
         found, at = [pa.array([], SET)], 0
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             grams, offsets = shingle_sets(part)
             own = lists(offsets, grams, codes_of(grams, offsets) != codes.slice(at, len(part)).to_numpy())
             found.append(pa.StructArray.from_arrays([own, parities(grams, offsets)], fields=list(SET)))
@@ -237,11 +239,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     @text_udf("struct<n:long,code:long>")
     def summary(column: pa.Array) -> pa.Array:
-        return in_slices(column, summarise, SUMMARY)
+        return in_slices(column, summarise, SUMMARY, SLICE_BYTES)
 
     @text_udf("array<long>")
     def coded(column: pa.Array) -> pa.Array:
-        return in_slices(column, counted, LONGS)
+        return in_slices(column, counted, LONGS, SLICE_BYTES)
 
     read = stored(texts.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"))
     classes = stored(read.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("n").alias("n")))

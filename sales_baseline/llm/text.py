@@ -37,10 +37,11 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
 def text_udf(kind: str):
-    """An Arrow function over texts. The session's record batches are held to 1,000 rows, since texts can be long."""
-    conf, setting = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
-        conf.set(setting, str(BATCH_ROWS))
+    """An Arrow function over texts. The session's batches, read or sent to Python, are held to 1,000 rows, since texts can be long."""
+    conf = SparkSession.active().conf
+    for setting in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"):
+        if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+            conf.set(setting, str(BATCH_ROWS))
     return F.arrow_udf(kind)
 
 
@@ -73,9 +74,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = stop
 
 
-def in_slices(column: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+def in_slices(column: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType, limit: int = SLICE_BYTES) -> pa.Array:
     """Apply ``work`` to one slice after another and join the results."""
-    return pa.concat_arrays([pa.array([], kind), *(work(part).cast(kind) for part in slices(column))])
+    return pa.concat_arrays([pa.array([], kind), *(work(part).cast(kind) for part in slices(column, limit))])
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> np.ndarray:
