@@ -35,8 +35,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_baseline.llm.samples import stored
-from sales_baseline.llm.text import in_slices, may_be_similar, mix, parities, shingle_sets, slices, text_udf
+from sales_baseline.llm.samples import likely_in, stored
+from sales_baseline.llm.text import in_slices, may_be_similar, mix, parities, shingle_sets, text_udf
 
 #: Similarity of 75 % as a ratio, and the share of all shingles that are counted, in sixteenths.
 LEAST = (3, 4)
@@ -62,9 +62,8 @@ def summarise(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.array(codes_of(grams, offsets))], ["n", "code"])
 
 
-def lists(offsets: np.ndarray, values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)),
-                                    mask=None if mask is None else pa.array(mask))
+def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def counted(column: pa.Array) -> pa.Array:
@@ -123,20 +122,10 @@ def segment_keys(shingles: np.ndarray, holders: np.ndarray, n: int) -> tuple[np.
     return rare.view(np.int64), np.unique(np.concatenate(keys)).view(np.int64)
 
 
-def _shingles(text: Column, code: Column) -> Column:
-    """The shingles of a text, null unless their set has this code, and the set's parity bits."""
-
-    @text_udf("struct<shingles:array<long>,bits:array<long>>")
-    def read(texts: pa.Array, codes: pa.Array) -> pa.Array:
-        found, at = [pa.array([], SET)], 0
-        for part in slices(texts, SLICE_BYTES):
-            grams, offsets = shingle_sets(part)
-            own = lists(offsets, grams, codes_of(grams, offsets) != codes.slice(at, len(part)).to_numpy())
-            found.append(pa.StructArray.from_arrays([own, parities(grams, offsets)], fields=list(SET)))
-            at += len(part)
-        return pa.concat_arrays(found)
-
-    return read(text, code)
+def whole_sets(column: pa.Array) -> pa.Array:
+    """The shingles of each text and their set's parity bits."""
+    grams, offsets = shingle_sets(column)
+    return pa.StructArray.from_arrays([lists(offsets, grams), parities(grams, offsets)], fields=list(SET))
 
 
 def _keys(shingles: Column, holders: Column, n: Column) -> Column:
@@ -177,7 +166,8 @@ def components(links: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those (a, b) pairs whose whole shingle sets link. Only sets that are in a pair are moved."""
     some = stored(pairs)
-    one, two = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    one, two = (likely_in(sets, some.select(F.col(x).alias("id")), "id").select(
+        F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return some.join(one, "a").join(two, "b").where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
@@ -235,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own component. Rows that share a doc_id are documents of their own. An empty
     table gives an empty result. Shingles and sets are compared by 64-bit hashes.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("version"))
 
     @text_udf("struct<n:long,code:long>")
     def summary(column: pa.Array) -> pa.Array:
@@ -245,15 +235,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def coded(column: pa.Array) -> pa.Array:
         return in_slices(column, counted, LONGS, SLICE_BYTES)
 
-    read = stored(texts.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"))
-    classes = stored(read.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("n").alias("n")))
+    @text_udf("struct<shingles:array<long>,bits:array<long>>")
+    def whole(column: pa.Array) -> pa.Array:
+        return in_slices(column, whole_sets, SET, SLICE_BYTES)
+
+    read = stored(texts.select("doc_id", "version", summary("text").alias("s")).select("doc_id", "version", "s.*"))
+    classes = stored(read.where("n > 0").groupBy("code").agg(
+        F.min(F.struct("doc_id", "version")).alias("first"), F.first("n").alias("n")).select(
+        "code", F.col("first.doc_id").alias("id"), "first.version", "n"))
     rows = texts.select(coded("text").alias("c")).select(F.element_at("c", 1).alias("code"), F.explode(F.slice("c", 2, 1 << 30)).alias("shingle"))
     alone = rows.groupBy("shingle").agg(
         F.min("code").alias("code"), F.max("code").alias("other")).where("code = other").groupBy("code").count()
     able = stored(classes.join(alone, "code", "left").where(4 * F.coalesce("count", F.lit(0)) <= F.col("n")).select(
-        F.col("id").alias("doc_id"), "code", "n"))
-    whole = texts.join(able, "doc_id").select(F.col("code").alias("id"), "n", _shingles(F.col("text"), F.col("code")).alias("s"))
-    sets = stored(whole.select("id", "n", "s.*").where("shingles is not null").dropDuplicates(["id"]))
+        F.col("id").alias("doc_id"), "version", "code", "n"))
+    one_each = likely_in(texts, able, "doc_id").join(able, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+    sets = stored(one_each.select(F.col("code").alias("id"), "n", whole("text").alias("s")).select("id", "n", "s.*"))
     found = components(find_links(sets)).withColumnRenamed("id", "code")
     placed = classes.join(found, "code", "left").withColumn("component", F.coalesce("component", "code"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))

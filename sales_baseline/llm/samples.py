@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, and stored steps."""
+"""Bounded samples of labelled rows, stored steps, and a filter that spares joins most rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from sales_baseline.plans.storage import output_root
 
+#: Places in the bitmap of keys.
+FILTER_BITS = 1 << 25
+
 
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
@@ -35,6 +38,20 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def likely_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``chosen``; every row whose key is in it stays.
+
+    A join then moves few wide rows that find no partner. Keys are marked in a
+    bitmap of 4 MB at most, however many there are, which every task gets.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    position = F.bitmap_bit_position(place)
+    marks = chosen.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    byte = F.conv(F.hex(F.substring(marks["marks"], F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == marks["part"]) & marked, "left_semi")
+
+
 def remainder(key: str, parts: int):
     """crc32 of a key written as text, modulo ``parts``: the fold a row belongs to."""
     return F.crc32(F.col(key).cast("string")) % parts
