@@ -8,6 +8,9 @@ another partitioning, gives the same pieces. Decoding returns the exact text.
 
 No piece goes on after a word into the next blank, so the lattice splits at
 blanks, and each distinct word's part is built once per slice of rows.
+
+Spark keeps Python workers for later stages, and what they once needed with them.
+So the trie is packed into one array, and slices are small.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Log-weight of a raw byte, which stands only for characters that pieces do not cover.
 BYTE_WEIGHT = -40.0
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -47,6 +50,35 @@ def read_pieces(path: str) -> tuple[tuple[bytes, bool], ...]:
     return tuple(found)
 
 
+def packed(edges: list[tuple[int, int, int]], nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A trie's (node, byte, child) edges in one row of places.
+
+    The edge from ``node`` by ``byte`` is at ``base[node] + byte`` if that place's
+    owner is ``node``; else there is none. Returns bases, owners and children.
+    """
+    below: list[list[tuple[int, int]]] = [[] for _ in range(nodes)]
+    for node, byte, child in edges:
+        below[node].append((byte, child))
+    base = np.zeros(nodes, np.int32)
+    used = bytearray(256 * (nodes + 2))
+    owner, to = np.full(len(used), -1, np.int32), np.zeros(len(used), np.int32)
+    count = place = 0
+    for node in sorted(range(nodes), key=lambda x: -len(below[x])):
+        if not below[node]:
+            break
+        if len(below[node]) != count:  # fewer children may fit into gaps that were passed
+            count, place = len(below[node]), 256
+        first, place = below[node][0][0], used.find(0, place)
+        while any(used[place - first + byte] for byte, _ in below[node]):
+            place = used.find(0, place + 1)
+        base[node] = place - first
+        for byte, child in below[node]:
+            at = place - first + byte
+            used[at], owner[at], to[at] = 1, node, child
+    size = int(base.max()) + 256
+    return base, owner[:size].copy(), to[:size].copy()
+
+
 class Lattice:
     """A trie of the pieces, with log-weights that fall with a piece's rank (Zipf's law).
 
@@ -64,9 +96,7 @@ class Lattice:
                     nodes[piece[:n]] = len(nodes)
                     edges.append((nodes[piece[:n - 1]], piece[n - 1], len(nodes) - 1))
             ends[nodes[piece]] = i
-        self.child = np.zeros((len(nodes), 256), np.int32)
-        for node, byte, to in edges:
-            self.child[node, byte] = to
+        self.base, self.owner, self.to = packed(edges, len(nodes))
         self.piece = np.full(len(nodes), -1, np.int32)
         self.piece[list(ends)] = list(ends.values())
         rank = np.arange(len(pieces)) + 2.0
@@ -76,20 +106,25 @@ class Lattice:
             if raw:
                 self.byte_piece[piece[0]] = i
                 self.weight[i] = BYTE_WEIGHT
-        self.bare = self.piece[self.child[0]] < 0  # bytes that are no piece by themselves
+        self.bare = self.piece[self.child(np.zeros(256, np.int32), np.arange(256))] < 0  # bytes that are no piece by themselves
+
+    def child(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node that ``byte`` leads to from each node, 0 if none."""
+        place = self.base[node] + byte
+        return np.where(self.owner[place] == node, self.to[place], 0)
 
     def edges(self, data: np.ndarray, left: np.ndarray):
         """Start, length and piece of every edge; ``left`` is how many bytes a word still has at each place."""
-        at, node = np.arange(len(data)), np.zeros(len(data), np.int32)
-        raw = np.flatnonzero(self.bare[data])
-        starts, sizes, found = [raw], [np.ones(len(raw), np.int64)], [self.byte_piece[data[raw]]]
+        at, node = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
+        raw = np.flatnonzero(self.bare[data]).astype(np.int32)
+        starts, sizes, found = [raw], [np.ones(len(raw), np.int32)], [self.byte_piece[data[raw]]]
         size = 0
         while len(at):
-            node = self.child[node, data[at + size]]
+            node = self.child(node, data[at + size])
             size += 1
             hit = self.piece[node] >= 0
             starts.append(at[hit])
-            sizes.append(np.full(hit.sum(), size))
+            sizes.append(np.full(hit.sum(), size, np.int32))
             found.append(self.piece[node[hit]])
             on = (node > 0) & (left[at] > size)
             at, node = at[on], node[on]
@@ -102,13 +137,16 @@ class Lattice:
         the word and random key of each occurrence. Returns pieces in order, and
         how many each occurrence has.
         """
-        base = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        place = np.arange(len(data)) - base[owner]
-        start, size, piece = self.edges(data, lengths[owner] - place)
-        end, reach = start + owner[start] + size, place[start] + size
-        order = np.argsort((reach * (len(data) + len(lengths) + 1) + end) * 256 - np.minimum(size, 255))  # long pieces first
-        begin, end, reach, piece = (start + owner[start])[order], end[order], reach[order], piece[order]
+        base = (np.cumsum(lengths) - lengths).astype(np.int32)
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        place = np.arange(len(data), dtype=np.int32) - base[owner]
+        begin, size, piece = self.edges(data, lengths[owner] - place)
+        reach = place[begin] + size
+        begin += owner[begin]
+        end = begin + size
+        order = np.argsort((reach * np.int64(len(data) + len(lengths) + 1) + end) * 256 - np.minimum(size, 255))  # long pieces first
+        begin, end, reach, piece = begin[order], end[order], reach[order], piece[order]
+        del owner, place, size, order
         total = np.zeros(len(data) + len(lengths))
         chance, weight = np.empty(len(end)), self.weight[piece]
         steps = np.searchsorted(reach, np.arange(1, reach[-1] + 2))
@@ -126,6 +164,7 @@ class Lattice:
             mass = np.add.reduceat(value, first)
             total[end[groups[a:b]]] = top + np.log(mass)
             chance[lo:hi] = value / np.repeat(mass, many)
+        del weight, reach
         rising = np.cumsum(chance)
         rising += np.repeat(np.arange(len(groups)) - (rising[groups] - chance[groups]), np.diff(bounds))
         root = (base + np.arange(len(lengths)))[word]
@@ -156,7 +195,7 @@ class Lattice:
 
 @lru_cache(maxsize=2)
 def lattice(pieces: tuple[tuple[bytes, bool], ...], sharpness: float) -> Lattice:
-    """The lattice of a vocabulary, built once in each worker."""
+    """The lattice of a vocabulary, built once."""
     return Lattice(pieces, sharpness)
 
 
@@ -189,11 +228,11 @@ def encode_slice(model: Lattice, column: pa.Array, keys: np.ndarray) -> pa.Array
 
 def encode(text: Column, key: Column, model_path: str, sharpness: float = 1.0, seed: int = 0) -> Column:
     """Piece ids of ``text`` as array<int>, sampled by ``key``: equal keys and texts give equal pieces."""
-    pieces = read_pieces(model_path)
+    model = lattice(read_pieces(model_path), sharpness)
 
     @text_udf("array<int>")
     def sampled(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        model, hashes, at, done = lattice(pieces, sharpness), keys.to_numpy(zero_copy_only=False).view(np.uint64), 0, []
+        hashes, at, done = keys.to_numpy(zero_copy_only=False).view(np.uint64), 0, []
         for part in slices(texts, SLICE_BYTES):
             done.append(encode_slice(model, part, hashes[at:at + len(part)]))
             at += len(part)
